@@ -90,3 +90,34 @@ def sample_hash(seed: int, *keys: Column | str) -> Column:
     """
     parts = [F.coalesce(_col(k).cast("string"), F.lit("null")) for k in keys]
     return F.md5(F.concat_ws(":", F.lit(str(seed)), *parts))
+
+
+# The same rules written for DuckDB, used by the reference SQL that checks the
+# reports against an independent engine. WS is the white space stripped by
+# ``strip_space``.
+DUCKDB_WS = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+DUCKDB_PUBLISH_TS = (
+    f"CASE WHEN regexp_full_match(trim(date_gmt, {DUCKDB_WS}), "
+    r"'\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?') "
+    f"THEN try_cast(replace(trim(date_gmt, {DUCKDB_WS}), 'T', ' ') AS TIMESTAMP) END"
+)
+
+DUCKDB_COMMENT_COUNT = (
+    f"CASE WHEN regexp_full_match(regexp_replace(trim(comment_count, {DUCKDB_WS}), '\\.\\d*$', ''), '[+-]?\\d+') "
+    f"THEN try_cast(regexp_replace(trim(comment_count, {DUCKDB_WS}), '\\.\\d*$', '') AS INTEGER) END"
+)
+
+# Cleaned posts in DuckDB: ts, date, year and the coerced counter, lang '' as NULL
+# in ``lang_n``.
+DUCKDB_CLEAN_POSTS = (
+    "SELECT *, CAST(ts AS DATE) AS d, CAST(year(ts) AS INTEGER) AS yr, "
+    "CASE WHEN lang <> '' THEN lang END AS lang_n FROM ("
+    f"SELECT *, {DUCKDB_PUBLISH_TS} AS ts, {DUCKDB_COMMENT_COUNT} AS cc FROM posts)"
+)
+
+# One row per like in DuckDB: the post's key, author and the liker id.
+DUCKDB_LIKES = (
+    "SELECT blog_id, post_id, author_id, lang, date_gmt, liker_id FROM "
+    "(SELECT *, unnest(liker_ids) AS liker_id FROM posts WHERE liker_ids IS NOT NULL) WHERE liker_id IS NOT NULL"
+)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import first_of_month, null_if_empty
+from postlens.functions.columns import DUCKDB_CLEAN_POSTS
 
 def group_size_distribution(df: DataFrame, key: str) -> DataFrame:
     """Distribution of rows per value of ``key`` (a NULL value is a group).
@@ -142,3 +143,64 @@ def active_blogs_per_year(df: DataFrame) -> DataFrame:
         .groupBy("year")
         .agg(F.countDistinct("blog_id").alias("active_blogs"), F.count(F.lit(1)).alias("posts"))
     )
+
+
+# Reference SQL (DuckDB, over the raw ``posts`` table) for the reports above.
+_CLEAN = f"WITH c AS ({DUCKDB_CLEAN_POSTS})"
+
+GROUP_SIZE_DISTRIBUTION_BY_AUTHOR_SQL = (
+    "SELECT count(*) AS n_groups, avg(n)::DOUBLE AS mean, stddev_samp(n)::DOUBLE AS stddev, "
+    "min(n)::BIGINT AS min, max(n)::BIGINT AS max "
+    "FROM (SELECT author_id, count(*) AS n FROM posts GROUP BY author_id)"
+)
+
+POSTS_PER_BLOG_DISTRIBUTION_SQL = (
+    "SELECT count(*) AS n_groups, avg(n)::DOUBLE AS mean, stddev_samp(n)::DOUBLE AS stddev, "
+    "min(n)::BIGINT AS min, max(n)::BIGINT AS max "
+    "FROM (SELECT blog_id, count(*) AS n FROM posts GROUP BY blog_id)"
+)
+
+POSTS_PER_BLOG_COUNTS_SQL = "SELECT blog_id, count(*) AS posts FROM posts GROUP BY blog_id"
+
+MEAN_POSTS_PER_BLOG_PER_YEAR_SQL = (
+    f"{_CLEAN} SELECT yr AS year, avg(n)::DOUBLE AS mean_posts_per_blog_per_year "
+    "FROM (SELECT blog_id, yr, count(*) AS n FROM c GROUP BY blog_id, yr) "
+    "GROUP BY yr ORDER BY yr DESC NULLS LAST"
+)
+
+LATEST_YEARS_MEAN_POSTS_SQL = f"{MEAN_POSTS_PER_BLOG_PER_YEAR_SQL} LIMIT 10"
+
+POSTS_PER_LANG_YEAR_SQL = f"{_CLEAN} SELECT lang_n AS lang, yr AS year, count(*) AS posts FROM c GROUP BY lang_n, yr"
+
+MONTHLY_POSTS_PER_LANG_SQL = (
+    f"{_CLEAN} SELECT lang_n AS lang, CAST(date_trunc('month', ts) AS DATE) AS month, "
+    "count(*) AS posts, count(DISTINCT blog_id) AS blogs FROM c WHERE ts IS NOT NULL GROUP BY ALL"
+)
+
+COMMENTS_PER_LANG_MONTH_SQL = (
+    f"{_CLEAN} SELECT lang_n AS lang, CAST(date_trunc('month', ts) AS DATE) AS month, "
+    "sum(cc)::BIGINT AS comments FROM c WHERE ts IS NOT NULL GROUP BY ALL"
+)
+
+BLOG_ACTIVITY_SPAN_SQL = (
+    f"{_CLEAN} SELECT blog_id, count(*) AS posts, min(ts) AS first_ts, max(ts) AS last_ts, "
+    "count(DISTINCT yr) AS active_years FROM c GROUP BY blog_id"
+)
+
+NEW_BLOGS_PER_YEAR_SQL = (
+    f"{_CLEAN} SELECT y AS year, count(*) AS new_blogs "
+    "FROM (SELECT blog_id, min(yr) AS y FROM c WHERE yr IS NOT NULL GROUP BY blog_id) GROUP BY y"
+)
+
+BLOG_COHORT_ACTIVITY_SQL = (
+    f"{_CLEAN}, by_year AS (SELECT DISTINCT blog_id, yr FROM c WHERE yr IS NOT NULL), "
+    "cohorts AS (SELECT blog_id, min(yr) AS cohort FROM by_year GROUP BY blog_id), "
+    "sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort) "
+    "SELECT cohorts.cohort, by_year.yr AS year, count(*) AS active_blogs, any_value(sizes.cohort_size) AS cohort_size "
+    "FROM by_year JOIN cohorts USING (blog_id) JOIN sizes USING (cohort) GROUP BY cohorts.cohort, by_year.yr"
+)
+
+ACTIVE_BLOGS_PER_YEAR_SQL = (
+    f"{_CLEAN} SELECT yr AS year, count(DISTINCT blog_id) AS active_blogs, count(*) AS posts "
+    "FROM c WHERE yr IS NOT NULL GROUP BY yr"
+)

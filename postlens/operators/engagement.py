@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import count_non_null, null_if_empty
+from postlens.functions.columns import DUCKDB_CLEAN_POSTS, DUCKDB_LIKES
 
 
 def like_edges(df: DataFrame) -> DataFrame:
@@ -158,3 +159,73 @@ def likes_per_post_histogram(df: DataFrame) -> DataFrame:
     """Posts per number of likes; a NULL ``liker_ids`` gives ``n_likes`` NULL."""
     n = F.when(F.col("liker_ids").isNotNull(), count_non_null("liker_ids")).cast("int")
     return df.groupBy(n.alias("n_likes")).agg(F.count(F.lit(1)).alias("posts"))
+
+
+# Reference SQL (DuckDB, over the raw ``posts`` table) for the reports above.
+_LIKES = (
+    f"WITH l AS ({DUCKDB_LIKES}), "
+    "a AS (SELECT DISTINCT author_id FROM posts WHERE author_id IS NOT NULL)"
+)
+
+LIKE_EDGES_SQL = f"{_LIKES} SELECT blog_id, post_id, author_id, liker_id FROM l"
+
+DISTINCT_AUTHORS_SQL = "SELECT DISTINCT author_id FROM posts WHERE author_id IS NOT NULL"
+
+NON_AUTHOR_LIKE_EDGES_SQL = (
+    f"{_LIKES} SELECT blog_id, post_id, liker_id FROM l WHERE liker_id NOT IN (SELECT author_id FROM a)"
+)
+
+NON_AUTHOR_LIKE_SHARE_SQL = (
+    f"{_LIKES}, s AS (SELECT count(*)::BIGINT AS total_likes, "
+    "count(*) FILTER (WHERE liker_id NOT IN (SELECT author_id FROM a))::BIGINT AS non_author_likes FROM l) "
+    "SELECT total_likes, non_author_likes, non_author_likes::DOUBLE / nullif(total_likes, 0) AS ratio, "
+    "round(non_author_likes::DOUBLE / nullif(total_likes, 0) * 100, 2) AS pct FROM s"
+)
+
+NON_AUTHOR_LIKE_SHARE_BY_LANG_SQL = (
+    f"{_LIKES}, g AS (SELECT DISTINCT CASE WHEN lang <> '' THEN lang END AS lang FROM posts), "
+    "lg AS (SELECT CASE WHEN lang <> '' THEN lang END AS lang, liker_id FROM l) "
+    "SELECT g.lang, count(lg.liker_id)::BIGINT AS total_likes, "
+    "count(lg.liker_id) FILTER (WHERE a.author_id IS NULL)::BIGINT AS non_author_likes, "
+    "(count(lg.liker_id) FILTER (WHERE a.author_id IS NULL))::DOUBLE / nullif(count(lg.liker_id), 0) AS ratio "
+    "FROM g LEFT JOIN lg ON g.lang IS NOT DISTINCT FROM lg.lang LEFT JOIN a ON lg.liker_id = a.author_id GROUP BY g.lang"
+)
+
+NON_AUTHOR_LIKE_SHARE_BY_YEAR_SQL = (
+    f"WITH c AS ({DUCKDB_CLEAN_POSTS}), "
+    "a AS (SELECT DISTINCT author_id FROM posts WHERE author_id IS NOT NULL), "
+    "g AS (SELECT DISTINCT yr FROM c), "
+    "ly AS (SELECT yr, liker_id FROM (SELECT yr, unnest(liker_ids) AS liker_id FROM c WHERE liker_ids IS NOT NULL) "
+    "WHERE liker_id IS NOT NULL) "
+    "SELECT g.yr AS year, count(ly.liker_id)::BIGINT AS total_likes, "
+    "count(ly.liker_id) FILTER (WHERE a.author_id IS NULL)::BIGINT AS non_author_likes, "
+    "(count(ly.liker_id) FILTER (WHERE a.author_id IS NULL))::DOUBLE / nullif(count(ly.liker_id), 0) AS ratio "
+    "FROM g LEFT JOIN ly ON g.yr IS NOT DISTINCT FROM ly.yr LEFT JOIN a ON ly.liker_id = a.author_id GROUP BY g.yr"
+)
+
+BLOG_LIKE_SUMMARY_SQL = (
+    f"{_LIKES}, lk AS (SELECT blog_id, count(*) AS likes, "
+    "count(*) FILTER (WHERE liker_id NOT IN (SELECT author_id FROM a)) AS non_author_likes, "
+    "count(DISTINCT liker_id) AS distinct_likers FROM l GROUP BY blog_id), "
+    "p AS (SELECT blog_id, count(*) AS posts, sum(like_count)::BIGINT AS like_count_sum FROM posts GROUP BY blog_id) "
+    "SELECT p.blog_id, p.posts, coalesce(lk.likes, 0)::BIGINT AS likes, "
+    "coalesce(lk.non_author_likes, 0)::BIGINT AS non_author_likes, "
+    "coalesce(lk.distinct_likers, 0)::BIGINT AS distinct_likers, p.like_count_sum FROM p LEFT JOIN lk USING (blog_id)"
+)
+
+TOP_LIKERS_SQL = (
+    f"{_LIKES}, per AS (SELECT liker_id, count(*) AS likes, count(DISTINCT (blog_id, post_id)) AS posts_liked "
+    "FROM l GROUP BY liker_id) "
+    "SELECT (row_number() OVER (ORDER BY likes DESC, liker_id))::INTEGER AS rank, liker_id, likes, posts_liked, "
+    "liker_id IN (SELECT author_id FROM a) AS is_author FROM per ORDER BY likes DESC, liker_id LIMIT 100"
+)
+
+SELF_LIKES_SQL = (
+    f"{_LIKES} SELECT author_id, count(*) AS self_likes, count(DISTINCT (blog_id, post_id)) AS posts "
+    "FROM l WHERE liker_id = author_id GROUP BY author_id"
+)
+
+LIKES_PER_POST_HISTOGRAM_SQL = (
+    "SELECT (CASE WHEN liker_ids IS NOT NULL THEN len(list_filter(liker_ids, lambda x: x IS NOT NULL)) END)::INTEGER "
+    "AS n_likes, count(*) AS posts FROM posts GROUP BY 1"
+)

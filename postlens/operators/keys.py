@@ -53,3 +53,15 @@ def checked_key_summary(df: DataFrame, keys: list[str] = KEY_COLUMNS) -> DataFra
             f"{row['extra_rows']} extra rows"
         )
     return df.sparkSession.createDataFrame([row], key_summary(df, keys).schema)
+
+
+# Reference SQL (DuckDB) for the key reports.
+DUPLICATE_POST_KEYS_SQL = (
+    "SELECT blog_id, post_id, count(*) AS rows FROM post_updates GROUP BY blog_id, post_id HAVING count(*) > 1"
+)
+
+UNIQUE_KEY_CHECK_SQL = (
+    "SELECT coalesce(sum(n), 0)::BIGINT AS rows, count(*) AS keys, count(*) FILTER (WHERE n > 1) AS repeated_keys, "
+    "(coalesce(sum(n), 0) - count(*))::BIGINT AS extra_rows "
+    "FROM (SELECT blog_id, post_id, count(*) AS n FROM posts GROUP BY blog_id, post_id)"
+)

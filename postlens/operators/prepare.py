@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import coerce_int, join_ids, parse_publish_time
+from postlens.functions.columns import DUCKDB_CLEAN_POSTS
 from postlens.operators.keys import assert_unique_keys
 from postlens.sources.schema import KEY_COLUMNS
 
@@ -77,3 +78,21 @@ def flatten_id_lists(df: DataFrame, columns: tuple[str, ...] = ("liker_ids", "co
         if c in df.columns:
             out = out.withColumn(c, join_ids(c))
     return out
+
+
+# Reference SQL (DuckDB, over the raw ``posts`` table) for the preparation reports.
+_CLEAN = f"WITH c AS ({DUCKDB_CLEAN_POSTS})"
+
+COERCE_COMMENT_COUNT_SQL = f"{_CLEAN} SELECT blog_id, post_id, cc AS comment_count FROM c"
+
+PARSE_PUBLISH_TIME_SQL = f"{_CLEAN} SELECT blog_id, post_id, ts AS ts_gmt, d AS date_gmt, yr AS year FROM c"
+
+FLATTEN_ID_LISTS_SQL = (
+    "SELECT blog_id, post_id, array_to_string(list_filter(liker_ids, lambda x: x IS NOT NULL), ',') AS liker_ids, "
+    "array_to_string(list_filter(commenter_ids, lambda x: x IS NOT NULL), ',') AS commenter_ids FROM posts"
+)
+
+CLEAN_POSTS_SQL = (
+    f"{_CLEAN} SELECT blog_id, post_id, lang, url, d AS date_gmt, ts AS ts_gmt, yr AS year, title, content, "
+    "author, author_login, author_id, liker_ids, like_count, commenter_ids, cc AS comment_count FROM c"
+)

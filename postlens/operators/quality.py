@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import coerce_int, count_non_null, null_if_empty, parse_publish_time
+from postlens.functions.columns import DUCKDB_COMMENT_COUNT, DUCKDB_PUBLISH_TS
 
 
 def like_count_mismatch(df: DataFrame) -> DataFrame:
@@ -65,3 +66,36 @@ def author_name_variants(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("names"), F.array_sort(F.collect_list("author")).alias("name_list")
     )
     return names.where(F.col("names") >= 2)
+
+
+# Reference SQL (DuckDB, over the raw ``posts`` table) for the quality reports.
+_N_NON_NULL = "(CASE WHEN {0} IS NULL THEN 0 ELSE len(list_filter({0}, lambda x: x IS NOT NULL)) END)::INTEGER"
+
+LIKE_COUNT_MISMATCH_SQL = (
+    f"SELECT blog_id, post_id, like_count, n_likers FROM (SELECT *, {_N_NON_NULL.format('liker_ids')} AS n_likers "
+    "FROM posts) WHERE like_count IS NOT NULL AND like_count <> n_likers"
+)
+
+COMMENT_COUNT_MISMATCH_SQL = (
+    f"SELECT blog_id, post_id, comment_count AS raw_count, cc AS comment_count, n_commenters FROM "
+    f"(SELECT *, {DUCKDB_COMMENT_COUNT} AS cc, {_N_NON_NULL.format('commenter_ids')} AS n_commenters FROM posts) "
+    "WHERE cc IS NULL OR cc <> n_commenters"
+)
+
+INVALID_PUBLISH_DATES_SQL = f"SELECT blog_id, post_id, date_gmt FROM posts WHERE ({DUCKDB_PUBLISH_TS}) IS NULL"
+
+CONTENT_LENGTH_BY_LANG_SQL = (
+    "SELECT CASE WHEN lang <> '' THEN lang END AS lang, count(*) AS posts, "
+    "count(*) FILTER (WHERE length(content) > 0) AS with_content, avg(length(content))::DOUBLE AS mean_chars, "
+    "max(length(content))::INTEGER AS max_chars FROM posts GROUP BY 1"
+)
+
+MULTI_BLOG_AUTHORS_SQL = (
+    "SELECT author_id, count(DISTINCT blog_id) AS blogs, count(*) AS posts FROM posts "
+    "WHERE author_id IS NOT NULL GROUP BY author_id HAVING count(DISTINCT blog_id) >= 2"
+)
+
+AUTHOR_NAME_VARIANTS_SQL = (
+    "SELECT author_id, count(DISTINCT author) AS names, list_sort(list(DISTINCT author)) AS name_list FROM posts "
+    "WHERE author_id IS NOT NULL AND author IS NOT NULL GROUP BY author_id HAVING count(DISTINCT author) >= 2"
+)

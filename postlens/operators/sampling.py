@@ -35,3 +35,10 @@ def sample_bernoulli(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     if total == 0:
         return df.limit(0)
     return df.sample(withReplacement=False, fraction=bernoulli_fraction(total, n), seed=seed)
+
+
+# Reference SQL (DuckDB) for the exact sample of 100 posts with seed 42.
+SAMPLE_EXACT_SQL = (
+    "SELECT * EXCLUDE (h) FROM (SELECT *, md5('42:' || blog_id || ':' || post_id) AS h FROM posts) "
+    "ORDER BY h, blog_id, post_id LIMIT 100"
+)

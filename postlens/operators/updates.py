@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import parse_publish_time
+from postlens.functions.columns import DUCKDB_PUBLISH_TS
 from postlens.operators.joins import keys_in
 from postlens.sources.schema import KEY_COLUMNS, POST_COLUMNS
 
@@ -106,3 +107,36 @@ def received_per_batch(updates: DataFrame, posts: DataFrame) -> DataFrame:
         "new_keys",
         (F.col("records") - F.coalesce("firsts", F.lit(0))).alias("repeats"),
     )
+
+
+# Reference SQL (DuckDB, over ``post_updates`` and ``posts``) for the delivery reports.
+_POST_FIELDS = ", ".join(POST_COLUMNS)
+
+LATEST_POST_VERSIONS_SQL = (
+    f"SELECT update_id, received_at, {_POST_FIELDS} FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY blog_id, post_id ORDER BY received_at DESC, update_id DESC) AS rn FROM post_updates) WHERE rn = 1"
+)
+
+LATE_ARRIVALS_SQL = (
+    "SELECT update_id, batch_id, received_at, floor(epoch(received_at - day_end))::BIGINT AS delay_seconds FROM "
+    "(SELECT *, TIMESTAMP '2020-01-01 00:00:00' + to_days(batch_id) AS day_end FROM post_updates) "
+    "WHERE received_at >= day_end"
+)
+
+BACKDATED_POSTS_SQL = (
+    f"SELECT update_id, blog_id, post_id, ts AS ts_gmt, received_at, "
+    "floor(epoch(received_at - ts) / 86400)::BIGINT AS lag_days FROM "
+    f"(SELECT *, {DUCKDB_PUBLISH_TS} AS ts FROM post_updates) u "
+    "WHERE ts IS NOT NULL AND ts < received_at - INTERVAL 30 DAY "
+    "AND NOT EXISTS (SELECT 1 FROM posts p WHERE p.blog_id = u.blog_id AND p.post_id = u.post_id)"
+)
+
+RECEIVED_PER_BATCH_SQL = (
+    "WITH pk AS (SELECT batch_id, blog_id, post_id, count(*) AS n FROM post_updates GROUP BY ALL), "
+    "b AS (SELECT batch_id, sum(n)::BIGINT AS records, count(*) AS distinct_keys, "
+    "count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM posts p WHERE p.blog_id = pk.blog_id "
+    "AND p.post_id = pk.post_id)) AS new_keys FROM pk GROUP BY batch_id), "
+    f"r AS (SELECT batch_id, count(*) FILTER (WHERE rn > 1) AS repeats FROM (SELECT batch_id, row_number() OVER "
+    f"(PARTITION BY {_POST_FIELDS} ORDER BY update_id) AS rn FROM post_updates) GROUP BY batch_id) "
+    "SELECT b.batch_id, b.records, b.distinct_keys, b.new_keys, r.repeats FROM b JOIN r USING (batch_id)"
+)

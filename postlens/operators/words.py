@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import normalise_token, split_words, word_tokens
+from postlens.functions.columns import DUCKDB_CLEAN_POSTS
 
 
 def tokens(df: DataFrame, text: str = "value", ids: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -73,3 +74,52 @@ def top_words_per_group(df: DataFrame, group: str, text: str = "content", k: int
     counts = word_counts(df.where(F.col(group).isNotNull()), text, by=(group,), ordered=False)
     top = top_k_per_group(counts, [group], [F.desc("count"), F.asc("word")], k)
     return top.select(group, "rank", "word", "count")
+
+
+# Reference SQL (DuckDB) for the word reports. DuckDB's lower() uses simple
+# case mapping, so the reference first applies the two full-mapping rules that
+# matter here: dotted capital I becomes "i" plus a combining dot above, and a
+# capital sigma ending a word becomes a final sigma.
+_LOWER = (
+    "lower(regexp_replace(replace({0}, chr(304), 'i' || chr(775)), "
+    "'(\\p{{L}})' || chr(931) || '(\\P{{L}}|$)', '\\1' || chr(962) || '\\2', 'g'))"
+)
+_KEPT = (
+    f"list_filter(list_transform(string_split_regex({_LOWER}, '[ \\r\\n]'), "
+    "lambda t: regexp_replace(t, '\\.?,?$', '')), lambda t: t <> '')"
+)
+
+TOKENS_SQL = (
+    f"SELECT line_id, unnest(generate_series(1, len(toks)))::INTEGER AS pos, unnest(toks) AS word "
+    f"FROM (SELECT line_id, {_KEPT.format('value')} AS toks FROM text_lines)"
+)
+
+_POST_WORDS = f"SELECT *, unnest({_KEPT.format('content')}) AS word FROM posts WHERE content IS NOT NULL"
+
+WORD_COUNTS_SQL = (
+    f"SELECT word, count(*) AS count FROM ({_POST_WORDS}) GROUP BY word HAVING count(*) >= 2 "
+    "ORDER BY count DESC, word"
+)
+
+TOP_WORDS_SQL = (
+    "SELECT (row_number() OVER (ORDER BY count DESC, word))::INTEGER AS rank, word, count FROM "
+    f"(SELECT word, count(*) AS count FROM ({_POST_WORDS}) GROUP BY word) ORDER BY count DESC, word LIMIT 100"
+)
+
+WORD_COUNTS_BY_LANG_SQL = (
+    f"SELECT CASE WHEN lang <> '' THEN lang END AS lang, word, count(*) AS count FROM ({_POST_WORDS}) "
+    "GROUP BY 1, 2 HAVING count(*) >= 2"
+)
+
+TOP_WORDS_PER_YEAR_SQL = (
+    f"WITH c AS ({DUCKDB_CLEAN_POSTS}), w AS (SELECT yr, unnest({_KEPT.format('content')}) AS word FROM c "
+    "WHERE content IS NOT NULL AND yr IS NOT NULL), n AS (SELECT yr, word, count(*) AS count FROM w GROUP BY yr, word) "
+    "SELECT year, rank, word, count FROM (SELECT yr AS year, "
+    "(row_number() OVER (PARTITION BY yr ORDER BY count DESC, word))::INTEGER AS rank, word, count FROM n) "
+    "WHERE rank <= 20"
+)
+
+WORD_COUNTS_DOCUMENTS_SQL = (
+    f"SELECT word, count(*) AS count FROM (SELECT unnest({_KEPT.format('text')}) AS word FROM documents "
+    "WHERE text IS NOT NULL) GROUP BY word HAVING count(*) >= 2 ORDER BY count DESC, word"
+)

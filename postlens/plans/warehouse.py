@@ -14,6 +14,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.columns import DUCKDB_CLEAN_POSTS
+
 # The table's sample queries, with the period bounds as parameters. Each names
 # the table through IDENTIFIER(:table).
 POSTS_PER_LANGUAGE_IN_PERIOD = (
@@ -82,3 +84,31 @@ def sample_query_results(spark: SparkSession, table: str) -> dict[str, DataFrame
         ),
         "like_comment_ratio": spark.sql(LIKE_COMMENT_RATIO, args={"table": table}).select(F.col("ratio").cast("double")),
     }
+
+
+# Reference SQL (DuckDB, over the raw ``posts`` table) for the table reports.
+_CLEAN = f"WITH c AS ({DUCKDB_CLEAN_POSTS})"
+
+POSTS_IN_JANUARY_2012_EN_ES_SQL = (
+    f"{_CLEAN} SELECT blog_id, post_id, lang, d AS date_gmt FROM c "
+    "WHERE d BETWEEN DATE '2012-01-01' AND DATE '2012-01-31' AND lang IN ('en', 'es')"
+)
+
+POSTS_BY_LANGUAGE_2010_SQL = (
+    f"{_CLEAN} SELECT count(*) AS posts, lang_n AS lang FROM c "
+    "WHERE d BETWEEN DATE '2010-01-01' AND DATE '2010-12-31' GROUP BY lang_n"
+)
+
+COMMENTS_EN_JANUARY_2012_SQL = (
+    f"{_CLEAN} SELECT sum(cc)::BIGINT AS comments FROM c "
+    "WHERE lang = 'en' AND d BETWEEN DATE '2012-01-01' AND DATE '2012-01-31'"
+)
+
+LIKE_COMMENT_RATIO_SQL = f"{_CLEAN} SELECT sum(like_count)::DOUBLE / nullif(sum(cc), 0) AS ratio FROM c"
+
+PARTITIONED_TABLE_ROWS_SQL = (
+    f"{_CLEAN} SELECT blog_id, post_id, url, d AS date_gmt, ts AS ts_gmt, title, content, author, author_login, "
+    "author_id, array_to_string(list_filter(liker_ids, lambda x: x IS NOT NULL), ',') AS liker_ids, like_count, "
+    "array_to_string(list_filter(commenter_ids, lambda x: x IS NOT NULL), ',') AS commenter_ids, cc AS comment_count, "
+    "lang_n AS lang, yr AS year FROM c"
+)
