@@ -19,6 +19,7 @@ from postlens.operators import activity, approx, engagement, keys, prepare, qual
 from postlens.plans import warehouse
 from postlens.plans.workspace import fresh_path, fresh_table_name
 from postlens.sources import jsonl, table
+from postlens.sources.schema import TABLE_COLUMNS
 
 
 def read_table_file(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -324,3 +325,28 @@ def adhoc_sql_over_table(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Jobs ---------------------------------------------------------------------
+
+
+def post_analysis_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole analysis run over the posts table; one row per figure."""
+    from postlens.plans import jobs
+
+    return jobs.post_analysis(raw_posts(spark, base_dir), fresh_table_name("posts"), table_path=fresh_path(spark, "posts"))
+
+
+def upsert_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the posts table, then merge every delivery batch into it."""
+    from postlens.plans import jobs
+
+    name = load_table(spark, base_dir)
+    return jobs.upsert_deliveries(spark, name, read_table_file(spark, base_dir, "post_updates")).select(*TABLE_COLUMNS)
+
+
+def jsonl_write_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write posts as JSON Lines to a new folder and read them back typed."""
+    path = fresh_path(spark, "posts-jsonl")
+    jsonl.write_jsonl(raw_posts(spark, base_dir), path)
+    return jsonl.read_posts_jsonl(spark, path)
