@@ -62,8 +62,13 @@ def non_author_like_share(df: DataFrame) -> DataFrame:
     Likes and authors meet in a single aggregation keyed by user id: each side
     contributes (user, likes, is_author) rows, partially aggregated before the one
     shuffle. ``like_count`` is ignored; no likes give zero counts and NULL ratio.
+    Only ``author_id`` and ``liker_ids`` are read.
     """
-    likes = like_edges(df).select(F.col("liker_id").alias("uid"), F.lit(1).alias("likes"), F.lit(0).alias("author"))
+    likes = (
+        df.select(F.explode("liker_ids").alias("uid"))
+        .where(F.col("uid").isNotNull())
+        .select("uid", F.lit(1).alias("likes"), F.lit(0).alias("author"))
+    )
     authors = distinct_authors(df).select(F.col("author_id").alias("uid"), F.lit(0).alias("likes"), F.lit(1).alias("author"))
     per_user = likes.unionByName(authors).groupBy("uid").agg(F.sum("likes").alias("likes"), F.max("author").alias("author"))
     share = per_user.agg(

@@ -8,14 +8,12 @@ what they wrote or over cached cleaned rows.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.operators import activity, engagement, sampling, words
-from postlens.operators.joins import broadcast_if_small
 from postlens.operators.keys import assert_unique_keys
 from postlens.operators.prepare import clean_posts
-from postlens.operators.updates import latest_versions
 from postlens.plans import warehouse
 from postlens.sources import jsonl, table, text
 from postlens.sources.schema import KEY_COLUMNS, PARTITION_COLUMNS, POST_COLUMNS, TABLE_COLUMNS
@@ -120,9 +118,7 @@ def sample_records(
     the key) or ``bernoulli`` (each record kept with probability ``n/N``).
     The sample goes to a new folder. Returns the written sample read back.
     """
-    records = jsonl.read_json_records(spark, in_path)
-    if "_corrupt_record" in records.columns:
-        records = records.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
+    records = jsonl.read_json_objects(spark, in_path)
     if method == "exact":
         sample = sampling.sample_exact(records, n, seed, keys)
     elif method == "bernoulli":
@@ -151,63 +147,112 @@ def _partition_filter(parts: list) -> F.Column:
     return cond
 
 
-def replace_rows(spark: SparkSession, table_name: str, new_rows: DataFrame) -> int:
-    """Replace table rows by key with ``new_rows`` (table layout), rewriting only
-    the partitions that change. Returns the number of partitions rewritten.
+def _sql_value(v) -> str:
+    return "NULL" if v is None else str(int(v)) if isinstance(v, int) else "'" + str(v).replace("'", "''") + "'"
+
 
-    Rows may move between partitions when their ``lang`` or ``year`` changes;
-    the old copy is removed from its old partition. The replacement content is
-    checkpointed to the shared checkpoint folder before the overwrite, so the
-    overwrite never reads the partitions it is replacing.
+def replace_rows(spark: SparkSession, table_name: str, new_rows: DataFrame, broadcast_keys: bool = True) -> int:
+    """Replace table rows by key with ``new_rows`` (table layout), rewriting only
+    the partitions that change; returns how many partitions were rewritten.
+
+    A row whose ``lang`` or ``year`` changed leaves its old partition. One scan
+    of the table's key and partition columns finds, per partition, its rows,
+    the rows being replaced and the rows arriving. The rewrite uses dynamic
+    partition overwrite: new files are staged and swap in
+    at commit, so a retried task still reads the old partition files. A
+    partition left with no rows is dropped from the table.
     """
     current = table.read_table(spark, table_name)
-    new_keys = broadcast_if_small(new_rows.select(*KEY_COLUMNS))
-    old = current.select(*KEY_COLUMNS, *PARTITION_COLUMNS).join(new_keys, on=KEY_COLUMNS, how="left_semi")
-    touched = old.select(*PARTITION_COLUMNS).union(new_rows.select(*PARTITION_COLUMNS)).distinct().collect()
-    if not touched:
+    new_keys = new_rows.select(*KEY_COLUMNS)
+    if broadcast_keys:
+        new_keys = F.broadcast(new_keys)
+    flagged = new_keys.withColumn("__new", F.lit(1))
+    existing = (
+        current.select(*KEY_COLUMNS, *PARTITION_COLUMNS)
+        .join(flagged, on=KEY_COLUMNS, how="left")
+        .select(*PARTITION_COLUMNS, F.lit(1).alias("rows"), F.coalesce("__new", F.lit(0)).alias("replaced"), F.lit(0).alias("added"))
+    )
+    added = new_rows.select(*PARTITION_COLUMNS, F.lit(0).alias("rows"), F.lit(0).alias("replaced"), F.lit(1).alias("added"))
+    per_part = (
+        existing.unionByName(added)
+        .groupBy(*PARTITION_COLUMNS)
+        .agg(F.sum("rows").alias("rows"), F.sum("replaced").alias("replaced"), F.sum("added").alias("added"))
+        .where((F.col("replaced") > 0) | (F.col("added") > 0))
+        .collect()
+    )
+    if not per_part:
         return 0
-    parts = [(r["lang"], r["year"]) for r in touched]
-    kept = current.where(_partition_filter(parts)).join(new_keys, on=KEY_COLUMNS, how="left_anti")
-    content = kept.select(*TABLE_COLUMNS).unionByName(new_rows.select(*TABLE_COLUMNS)).checkpoint(eager=True)
-    present = {(r["lang"], r["year"]) for r in content.select(*PARTITION_COLUMNS).distinct().collect()}
-    (
-        table.clustered_for_write(content)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(table_name, overwrite=True)
+    parts = [(r["lang"], r["year"]) for r in per_part]
+    emptied = [(r["lang"], r["year"]) for r in per_part if r["added"] == 0 and r["rows"] == r["replaced"]]
+    in_parts = current.where(_partition_filter(parts))
+    content = in_parts.join(new_keys, on=KEY_COLUMNS, how="left_anti").select(*TABLE_COLUMNS).unionByName(
+        new_rows.select(*TABLE_COLUMNS)
     )
-    for lang, year in set(parts) - present:
-        if lang is not None and year is not None:
-            spark.sql(f"ALTER TABLE {table_name} DROP IF EXISTS PARTITION (lang = '{lang}', year = {int(year)})")
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        table.clustered_for_write(content).write.insertInto(table_name, overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    for lang, year in emptied:
+        spark.sql(
+            f"ALTER TABLE {table_name} DROP IF EXISTS PARTITION (lang = {_sql_value(lang)}, year = {_sql_value(year)})"
+        )
     return len(parts)
 
 
-def winners_of_batch(deliveries: DataFrame, batch_id: int) -> DataFrame:
-    """Posts whose overall latest version, among deliveries up to ``batch_id``,
-    arrived in ``batch_id``: the rows that batch must write.
+def delivery_plan(deliveries: DataFrame) -> DataFrame:
+    """For each post and batch, the version that batch must write, if any.
 
-    The decision depends only on the delivery log, so re-applying a batch after
-    a stop or on a rerun makes the same changes.
+    A batch writes a post when the latest version among the post's deliveries
+    up to and including that batch arrived in that batch. The latest version
+    per (post, batch) is a combinable ``max`` over a struct led by
+    (``received_at``, ``update_id``); the running maximum then walks each
+    post's batches, at most one row per batch, so no post's whole history
+    lands in one task. The plan depends only on the delivery log, so applying
+    a batch again after a stop or on a rerun makes the same changes.
     """
-    batch = deliveries.where(F.col("batch_id") == batch_id)
-    keys = broadcast_if_small(batch.select(*KEY_COLUMNS).distinct())
-    history = deliveries.where(F.col("batch_id") <= batch_id).join(keys, on=KEY_COLUMNS, how="left_semi")
-    latest = latest_versions(history.select("update_id", "received_at", "batch_id", *POST_COLUMNS))
-    return latest.where(F.col("batch_id") == batch_id)
+    per_batch = deliveries.groupBy(*KEY_COLUMNS, "batch_id").agg(
+        F.max(F.struct("received_at", "update_id", *[c for c in POST_COLUMNS if c not in KEY_COLUMNS])).alias("v")
+    )
+    history = Window.partitionBy(*KEY_COLUMNS).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_batch.withColumn(
+        "best", F.max(F.struct(F.col("v.received_at").alias("received_at"), F.col("v.update_id").alias("update_id"))).over(history)
+    )
+    wins = running.where(F.struct(F.col("v.received_at").alias("received_at"), F.col("v.update_id").alias("update_id")) == F.col("best"))
+    return wins.select("batch_id", *[F.col(f"v.{c}").alias(c) if c not in KEY_COLUMNS else F.col(c) for c in POST_COLUMNS])
 
 
-def upsert_deliveries(spark: SparkSession, table_name: str, deliveries: DataFrame) -> DataFrame:
+def upsert_deliveries(spark: SparkSession, table_name: str, deliveries: DataFrame, max_broadcast_rows: int = 10_000_000) -> DataFrame:
     """Merge delivered post versions into the table, batch by batch in
     ``batch_id`` order; returns the table.
 
     For each post the version with the greatest ``received_at`` (ties: greatest
-    ``update_id``) wins, even when it arrived in an earlier batch than a
-    record carrying an older time. Posts only in the table keep their row; new
-    posts are added. Each batch rewrites only the partitions it changes.
+    ``update_id``) wins, even when it arrived in an earlier batch than a record
+    carrying an older time. Posts only in the table keep their row; new posts
+    are added. Each batch rewrites only the partitions it changes. The plan of
+    changes is checkpointed once to the shared checkpoint folder.
     """
-    batches = [r["batch_id"] for r in deliveries.select("batch_id").distinct().orderBy("batch_id").collect()]
-    for batch_id in batches:
-        winners = winners_of_batch(deliveries, batch_id)
-        rows = table.to_table_rows(clean_posts(winners.select(*POST_COLUMNS), check_keys=False))
-        replace_rows(spark, table_name, rows)
+    plan = delivery_plan(deliveries).checkpoint(eager=True)
+    sizes = plan.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).orderBy("batch_id").collect()
+    for row in sizes:
+        writes = plan.where(F.col("batch_id") == row["batch_id"]).select(*POST_COLUMNS)
+        rows = table.to_table_rows(clean_posts(writes, check_keys=False))
+        replace_rows(spark, table_name, rows, broadcast_keys=row["n"] <= max_broadcast_rows)
     return table.read_table(spark, table_name)
 
+
+# Reference SQL (DuckDB, over ``posts`` and ``post_updates``): the table after all
+# deliveries are merged, in the table layout.
+UPSERTED_TABLE_ROWS_SQL = (
+    "WITH latest AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY blog_id, post_id "
+    "ORDER BY received_at DESC, update_id DESC) AS rn FROM post_updates) WHERE rn = 1), "
+    f"merged AS (SELECT {', '.join(POST_COLUMNS)} FROM latest UNION ALL "
+    f"SELECT {', '.join('p.' + c for c in POST_COLUMNS)} FROM posts p WHERE NOT EXISTS "
+    "(SELECT 1 FROM latest l WHERE l.blog_id = p.blog_id AND l.post_id = p.post_id)), "
+    + warehouse.PARTITIONED_TABLE_ROWS_SQL.replace("FROM posts)", "FROM merged)").removeprefix("WITH ")
+)
