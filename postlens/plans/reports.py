@@ -350,3 +350,30 @@ def jsonl_write_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     path = fresh_path(spark, "posts-jsonl")
     jsonl.write_jsonl(raw_posts(spark, base_dir), path)
     return jsonl.read_posts_jsonl(spark, path)
+
+
+# Author graph -------------------------------------------------------------
+
+
+def author_to_author_likes(spark: SparkSession, base_dir: str) -> DataFrame:
+    from postlens.operators import graph
+
+    return graph.author_to_author_likes(raw_posts(spark, base_dir))
+
+
+def reciprocal_author_likes(spark: SparkSession, base_dir: str) -> DataFrame:
+    from postlens.operators import graph
+
+    return graph.reciprocal_author_likes(graph.author_to_author_likes(raw_posts(spark, base_dir)))
+
+
+def author_like_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    from postlens.operators import graph
+
+    return graph.author_like_pagerank(raw_posts(spark, base_dir))
+
+
+def author_like_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    from postlens.operators import graph
+
+    return graph.author_like_components(raw_posts(spark, base_dir))
