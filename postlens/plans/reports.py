@@ -377,3 +377,18 @@ def author_like_components(spark: SparkSession, base_dir: str) -> DataFrame:
     from postlens.operators import graph
 
     return graph.author_like_components(raw_posts(spark, base_dir))
+
+
+# Language -----------------------------------------------------------------
+
+
+def language_detection_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train on posts outside the hold-out, save the model, predict every post."""
+    from pyspark.ml import PipelineModel
+
+    from postlens.operators import langid
+
+    posts = raw_posts(spark, base_dir)
+    path = fresh_path(spark, "langid-model")
+    langid.train(posts).save(path)
+    return langid.predict(PipelineModel.load(path), posts)
