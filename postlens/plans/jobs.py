@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.operators import activity, engagement, sampling, words
+from postlens.operators.joins import broadcast_if_small
 from postlens.operators.keys import assert_unique_keys
 from postlens.operators.prepare import clean_posts
 from postlens.plans import warehouse
@@ -188,11 +189,18 @@ def replace_rows(spark: SparkSession, table_name: str, new_rows: DataFrame, broa
     content = in_parts.join(new_keys, on=KEY_COLUMNS, how="left_anti").select(*TABLE_COLUMNS).unionByName(
         new_rows.select(*TABLE_COLUMNS)
     )
+    overwrite_partitions(spark, table_name, content, emptied)
+    return len(parts)
+
+
+def overwrite_partitions(spark: SparkSession, table_name: str, content: DataFrame, emptied: list) -> None:
+    """Replace the partitions present in ``content`` (dynamic overwrite) and drop
+    the ``emptied`` (lang, year) partitions, leaving all others untouched."""
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, None)
     spark.conf.set(key, "dynamic")
     try:
-        table.clustered_for_write(content).write.insertInto(table_name, overwrite=True)
+        table.clustered_for_write(content.select(*TABLE_COLUMNS)).write.insertInto(table_name, overwrite=True)
     finally:
         if previous is None:
             spark.conf.unset(key)
@@ -202,7 +210,6 @@ def replace_rows(spark: SparkSession, table_name: str, new_rows: DataFrame, broa
         spark.sql(
             f"ALTER TABLE {table_name} DROP IF EXISTS PARTITION (lang = {_sql_value(lang)}, year = {_sql_value(year)})"
         )
-    return len(parts)
 
 
 def delivery_plan(deliveries: DataFrame) -> DataFrame:
@@ -227,6 +234,52 @@ def delivery_plan(deliveries: DataFrame) -> DataFrame:
     return wins.select("batch_id", *[F.col(f"v.{c}").alias(c) if c not in KEY_COLUMNS else F.col(c) for c in POST_COLUMNS])
 
 
+def partition_ledger(current: DataFrame, planned: DataFrame, max_broadcast_rows: int = 10_000_000) -> DataFrame:
+    """Per batch, the partitions it touches and whether each ends up empty.
+
+    ``planned`` holds the planned writes in table layout with ``batch_id``. A
+    post's previous partition is that of its previous planned write, or of its
+    row in ``current``, found for all batches at once by one semi join of the
+    planned keys with the table's key columns. Arrivals (+1) and departures (-1)
+    per (batch, partition) are accumulated over batches on top of each
+    partition's starting size, so no batch needs to scan the table again.
+    """
+    keys = broadcast_if_small(planned.select(*KEY_COLUMNS).distinct(), max_broadcast_rows)
+    base = current.select(
+        *KEY_COLUMNS, F.col("lang").alias("base_lang"), F.col("year").alias("base_year"), F.lit(True).alias("in_base")
+    ).join(keys, on=KEY_COLUMNS, how="left_semi")
+    by_key = Window.partitionBy(*KEY_COLUMNS).orderBy("batch_id")
+    first = F.row_number().over(by_key) == 1
+    moves = (
+        planned.select("batch_id", *KEY_COLUMNS, *PARTITION_COLUMNS)
+        .join(base, on=KEY_COLUMNS, how="left")
+        .select(
+            "batch_id",
+            *PARTITION_COLUMNS,
+            F.when(first, F.col("base_lang")).otherwise(F.lag("lang").over(by_key)).alias("old_lang"),
+            F.when(first, F.col("base_year")).otherwise(F.lag("year").over(by_key)).alias("old_year"),
+            F.when(first, F.coalesce("in_base", F.lit(False))).otherwise(F.lit(True)).alias("had_row"),
+        )
+    )
+    arrivals = moves.select("batch_id", *PARTITION_COLUMNS, F.lit(1).alias("delta"))
+    departures = moves.where("had_row").select(
+        "batch_id", F.col("old_lang").alias("lang"), F.col("old_year").alias("year"), F.lit(-1).alias("delta")
+    )
+    deltas = arrivals.unionByName(departures).groupBy("batch_id", *PARTITION_COLUMNS).agg(F.sum("delta").alias("delta"))
+    sizes = current.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("start")).select(
+        F.col("lang").alias("s_lang"), F.col("year").alias("s_year"), "start"
+    )
+    by_part = Window.partitionBy(*PARTITION_COLUMNS).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = deltas.join(
+        sizes, on=F.col("lang").eqNullSafe(F.col("s_lang")) & F.col("year").eqNullSafe(F.col("s_year")), how="left"
+    )
+    return joined.select(
+        "batch_id",
+        *PARTITION_COLUMNS,
+        ((F.coalesce("start", F.lit(0)) + F.sum("delta").over(by_part)) == 0).alias("emptied"),
+    )
+
+
 def upsert_deliveries(spark: SparkSession, table_name: str, deliveries: DataFrame, max_broadcast_rows: int = 10_000_000) -> DataFrame:
     """Merge delivered post versions into the table, batch by batch in
     ``batch_id`` order; returns the table.
@@ -234,15 +287,26 @@ def upsert_deliveries(spark: SparkSession, table_name: str, deliveries: DataFram
     For each post the version with the greatest ``received_at`` (ties: greatest
     ``update_id``) wins, even when it arrived in an earlier batch than a record
     carrying an older time. Posts only in the table keep their row; new posts
-    are added. Each batch rewrites only the partitions it changes. The plan of
-    changes is checkpointed once to the shared checkpoint folder.
+    are added. The plan of writes (checkpointed to the shared checkpoint folder)
+    and the partition ledger are computed once; each batch then reads and
+    rewrites only the partitions it changes, in one job.
     """
-    plan = delivery_plan(deliveries).checkpoint(eager=True)
-    sizes = plan.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).orderBy("batch_id").collect()
-    for row in sizes:
-        writes = plan.where(F.col("batch_id") == row["batch_id"]).select(*POST_COLUMNS)
-        rows = table.to_table_rows(clean_posts(writes, check_keys=False))
-        replace_rows(spark, table_name, rows, broadcast_keys=row["n"] <= max_broadcast_rows)
+    cleaned = clean_posts(delivery_plan(deliveries), check_keys=False)
+    planned = table.to_table_rows(cleaned, extra=("batch_id",)).checkpoint(eager=True)
+    ledger = partition_ledger(table.read_table(spark, table_name), planned, max_broadcast_rows).collect()
+    counts = {r["batch_id"]: r["n"] for r in planned.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    touched: dict = {}
+    for r in ledger:
+        touched.setdefault(r["batch_id"], []).append(r)
+    for batch_id in sorted(touched):
+        parts = [(r["lang"], r["year"]) for r in touched[batch_id]]
+        emptied = [(r["lang"], r["year"]) for r in touched[batch_id] if r["emptied"]]
+        new_rows = planned.where(F.col("batch_id") == batch_id).select(*TABLE_COLUMNS)
+        new_keys = new_rows.select(*KEY_COLUMNS)
+        if counts.get(batch_id, 0) <= max_broadcast_rows:
+            new_keys = F.broadcast(new_keys)
+        kept = table.read_table(spark, table_name).where(_partition_filter(parts)).join(new_keys, on=KEY_COLUMNS, how="left_anti")
+        overwrite_partitions(spark, table_name, kept.unionByName(new_rows), emptied)
     return table.read_table(spark, table_name)
 
 

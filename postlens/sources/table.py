@@ -20,9 +20,10 @@ from postlens.sources.schema import PARTITION_COLUMNS, TABLE_COLUMNS
 WRITE_MODES = ("errorifexists", "append", "overwrite")
 
 
-def to_table_rows(clean: DataFrame) -> DataFrame:
+def to_table_rows(clean: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Turn cleaned posts into table rows: id arrays joined with ``','``, an empty
-    ``lang`` stored as NULL, and the partition columns last."""
+    ``lang`` stored as NULL, and the partition columns last. ``extra`` columns
+    are carried along after them."""
     return clean.select(
         *[
             join_ids(c).alias(c)
@@ -31,7 +32,8 @@ def to_table_rows(clean: DataFrame) -> DataFrame:
             if c == "lang"
             else F.col(c)
             for c in TABLE_COLUMNS
-        ]
+        ],
+        *extra,
     )
 
 
