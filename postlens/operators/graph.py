@@ -65,26 +65,28 @@ def pagerank(
     The teleport and dangling terms add the same amount c to every node, so
     r = c N z where z solves z = 1/N + d P^T z; iterating z needs no global sum
     per step, and r is z divided by its total. Each step reads the previous z
-    once, so plans grow linearly between checks; every ``check_every`` steps z
-    is checkpointed and its relative L1 change since the last check compared
-    with ``tol``.
+    once (one join and one aggregation), so plans grow linearly between checks;
+    every ``check_every`` steps z is checkpointed and its relative L1 change
+    since the last check compared with ``tol``.
     """
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank")).limit(0)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("__w"))
     moves = edges.join(out_weight, on="src").select("src", "dst", (F.col("weight") / F.col("__w")).alias("p")).checkpoint()
-    ids = nodes.select("id").checkpoint()
     start = F.lit(1.0 / n)
-    z = ids.select("id", start.alias("z"))
+    # Nodes nobody links to keep z = 1/N at every step; adding them back by a
+    # union saves a join per step.
+    unreached = nodes.select("id").join(moves.select(F.col("dst").alias("id")).distinct(), on="id", how="left_anti")
+    unreached = unreached.select("id", start.alias("z")).checkpoint()
+    z = nodes.select("id", start.alias("z"))
     saved = z.checkpoint()
+    z = saved
     for step in range(1, max_iter + 1):
         contrib = moves.join(z.select(F.col("id").alias("src"), "z"), on="src").groupBy("dst").agg(
             F.sum(F.col("z") * F.col("p")).alias("c")
         )
-        z = ids.join(contrib.withColumnRenamed("dst", "id"), on="id", how="left").select(
-            "id", (start + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("z")
-        )
+        z = contrib.select(F.col("dst").alias("id"), (start + F.lit(damping) * F.col("c")).alias("z")).unionByName(unreached)
         if step % check_every == 0 or step == max_iter:
             z = z.checkpoint()
             change, total = (
