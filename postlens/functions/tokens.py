@@ -12,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Token separators: the space character, carriage return and line feed.
-SEPARATORS = "[ \r\n]"
-
-# One optional trailing period before one optional trailing comma at the end of a
-# token. Removing this suffix equals stripping "," first and then ".".
-TRAILING_PUNCTUATION = r"\.?,?\z"
+# Token separators: the space character, carriage return and line feed. Line
+# breaks are turned into spaces first so the split is on one literal character,
+# which avoids a regular expression per line.
+LINE_BREAKS = "\r\n"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,12 +28,20 @@ def split_words(text: Column | str) -> Column:
     Lowercasing the whole text before splitting gives the same tokens as
     lowercasing each token: the separators are never part of a cased context.
     """
-    return F.split(F.lower(_col(text)), SEPARATORS)
+    return F.split(F.translate(F.lower(_col(text)), LINE_BREAKS, "  "), " ")
+
+
+def _drop_last_if(token: Column, suffix: str) -> Column:
+    return F.when(token.endswith(suffix), token.substr(F.lit(1), F.length(token) - 1)).otherwise(token)
 
 
 def normalise_token(token: Column | str) -> Column:
-    """Strip one trailing comma and then one trailing period from a raw token."""
-    return F.regexp_replace(_col(token), TRAILING_PUNCTUATION, "")
+    """Strip one trailing comma and then one trailing period from a raw token.
+
+    Plain string tests rather than a regular expression: this runs once per
+    token occurrence.
+    """
+    return _drop_last_if(_drop_last_if(_col(token), ","), ".")
 
 
 def word_tokens(text: Column | str) -> Column:
