@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Scheme and authority at the start of a URI ("file:", "hdfs://host:8020").
+URI_PREFIX = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI of a path, as Spark reports file paths."""
+    """The path part of a path's fully qualified URI (no scheme or authority)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toUri().toString().rstrip("/")
+    return fs.makeQualified(hpath).toUri().getPath().rstrip("/")
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
@@ -22,7 +26,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     lines give ``''``. Gzipped files are decompressed.
     """
     root = qualified_path(spark, path) + "/"
-    full = F.col("_metadata.file_path")
+    full = F.regexp_replace(F.col("_metadata.file_path"), URI_PREFIX, "")
     relative = F.when(full.startswith(root), F.substring(full, len(root) + 1, 1 << 30)).otherwise(full)
     return (
         spark.read.option("recursiveFileLookup", "true")
