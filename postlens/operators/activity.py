@@ -145,6 +145,34 @@ def active_blogs_per_year(df: DataFrame) -> DataFrame:
     )
 
 
+
+def language_mix_per_blog(df: DataFrame) -> DataFrame:
+    """Blogs writing in two or more languages (``''`` and NULL not counted).
+
+    ``langs`` distinct languages, ``posts`` the blog's posts with a language,
+    ``main_lang`` the most used one (ties: smallest code) and ``main_share`` its
+    share. Counting per (blog, language) first keeps each blog to one row per
+    language, so even the largest blog is a handful of rows.
+    """
+    per_lang = (
+        df.select("blog_id", null_if_empty("lang").alias("lang"))
+        .where(F.col("lang").isNotNull())
+        .groupBy("blog_id", "lang")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    mix = per_lang.groupBy("blog_id").agg(
+        F.count(F.lit(1)).alias("langs"),
+        F.sum("n").alias("posts"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("lang"))).alias("__main"),
+    )
+    return mix.where(F.col("langs") >= 2).select(
+        "blog_id",
+        "langs",
+        "posts",
+        F.col("__main.lang").alias("main_lang"),
+        (-F.col("__main.neg") / F.col("posts")).cast("double").alias("main_share"),
+    )
+
 # Reference SQL (DuckDB, over the raw ``posts`` table) for the reports above.
 _CLEAN = f"WITH c AS ({DUCKDB_CLEAN_POSTS})"
 
@@ -204,3 +232,12 @@ ACTIVE_BLOGS_PER_YEAR_SQL = (
     f"{_CLEAN} SELECT yr AS year, count(DISTINCT blog_id) AS active_blogs, count(*) AS posts "
     "FROM c WHERE yr IS NOT NULL GROUP BY yr"
 )
+
+LANGUAGE_MIX_PER_BLOG_SQL = (
+    "WITH c AS (SELECT blog_id, CASE WHEN lang <> '' THEN lang END AS lang_n, count(*) AS n FROM posts "
+    "WHERE lang <> '' GROUP BY ALL), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY blog_id ORDER BY n DESC, lang_n) AS rn FROM c), "
+    "t AS (SELECT blog_id, count(*) AS langs, sum(n)::BIGINT AS posts FROM c GROUP BY blog_id) "
+    "SELECT t.blog_id, t.langs, t.posts, r.lang_n AS main_lang, r.n::DOUBLE / t.posts AS main_share "
+    "FROM t JOIN r ON r.blog_id = t.blog_id AND r.rn = 1 WHERE t.langs >= 2"
+)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions import parse_publish_time
+from postlens.functions import count_non_null, parse_publish_time
 from postlens.functions.columns import DUCKDB_PUBLISH_TS
 from postlens.operators.joins import keys_in
 from postlens.sources.schema import KEY_COLUMNS, POST_COLUMNS
@@ -109,6 +109,29 @@ def received_per_batch(updates: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
+
+def like_growth_per_batch(updates: DataFrame, posts: DataFrame) -> DataFrame:
+    """How much each daily delivery's edits grew the likes of known posts.
+
+    For delivered rows whose key is in ``posts``: ``edits`` rows, and the
+    summed non-NULL liker counts of the main table's row (``likers_before``) and
+    of the delivered row (``likers_after``), with ``growth`` their difference.
+    The main table contributes only the rows of delivered keys, found by a
+    broadcast semi join after a size check.
+    """
+    delivered = updates.select("batch_id", *KEY_COLUMNS, count_non_null("liker_ids").alias("after"))
+    known = keys_in(posts, delivered, KEY_COLUMNS)
+    before = (
+        posts.select(*KEY_COLUMNS, count_non_null("liker_ids").alias("before"))
+        .join(known, on=KEY_COLUMNS, how="left_semi")
+    )
+    edits = delivered.join(before, on=KEY_COLUMNS, how="inner")
+    return edits.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("edits"),
+        F.sum("before").cast("bigint").alias("likers_before"),
+        F.sum("after").cast("bigint").alias("likers_after"),
+    ).withColumn("growth", F.col("likers_after") - F.col("likers_before"))
+
 # Reference SQL (DuckDB, over ``post_updates`` and ``posts``) for the delivery reports.
 _POST_FIELDS = ", ".join(POST_COLUMNS)
 
@@ -140,3 +163,12 @@ RECEIVED_PER_BATCH_SQL = (
     f"(PARTITION BY {_POST_FIELDS} ORDER BY update_id) AS rn FROM post_updates) GROUP BY batch_id) "
     "SELECT b.batch_id, b.records, b.distinct_keys, b.new_keys, r.repeats FROM b JOIN r USING (batch_id)"
 )
+
+_N_LIKERS = "(CASE WHEN liker_ids IS NULL THEN 0 ELSE len(list_filter(liker_ids, lambda x: x IS NOT NULL)) END)"
+
+LIKE_GROWTH_PER_BATCH_SQL = (
+    f"SELECT u.batch_id, count(*) AS edits, sum({_N_LIKERS.replace('liker_ids', 'p.liker_ids')})::BIGINT AS likers_before, "
+    f"sum({_N_LIKERS.replace('liker_ids', 'u.liker_ids')})::BIGINT AS likers_after, "
+    f"(sum({_N_LIKERS.replace('liker_ids', 'u.liker_ids')}) - sum({_N_LIKERS.replace('liker_ids', 'p.liker_ids')}))::BIGINT AS growth "
+    "FROM post_updates u JOIN posts p ON p.blog_id = u.blog_id AND p.post_id = u.post_id GROUP BY u.batch_id"
+)

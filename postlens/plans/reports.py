@@ -100,6 +100,10 @@ def active_blogs_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.active_blogs_per_year(cleaned(spark, base_dir))
 
 
+def language_mix_per_blog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.language_mix_per_blog(raw_posts(spark, base_dir))
+
+
 # Approximate statistics ---------------------------------------------------
 
 
@@ -285,6 +289,10 @@ def received_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return updates.received_per_batch(read_table_file(spark, base_dir, "post_updates"), raw_posts(spark, base_dir))
 
 
+def like_growth_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return updates.like_growth_per_batch(read_table_file(spark, base_dir, "post_updates"), raw_posts(spark, base_dir))
+
+
 # The loaded table ---------------------------------------------------------
 
 
