@@ -31,12 +31,21 @@ def post_analysis(
     answer the three table queries; one row per figure (``figure``, ``value``).
 
     The raw posts are read once: the cleaned rows are persisted and reused by the
-    key check, the statistics and the table write. A repeated key aborts the run
+    key check, the statistics and the table write, and released once the
+    figures (a few dozen rows) are computed. A repeated key aborts the run
     before anything is written. The table figures are read from the written
     table. Author ids never reach the driver.
     """
     spark = posts.sparkSession
     clean = clean_posts(posts, check_keys=False).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _analyse(spark, clean, table_name, table_path, mode, latest_k)
+    finally:
+        clean.unpersist()
+
+
+def _analyse(spark: SparkSession, clean: DataFrame, table_name: str, table_path, mode: str, latest_k: int) -> DataFrame:
+    """The body of ``post_analysis`` over the persisted cleaned rows."""
     assert_unique_keys(clean)
     table.write_posts_table(table.to_table_rows(clean), table_name, mode=mode, path=table_path, check_keys=False)
 
@@ -70,7 +79,7 @@ def post_analysis(
     out = per_blog
     for part in (yearly, share, by_lang, comments, ratio):
         out = out.unionByName(part)
-    return out
+    return spark.createDataFrame(out.collect(), out.schema)
 
 
 def load_jsonl(

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import coerce_int, parse_publish_time
-from postlens.operators import activity, approx, engagement, keys, prepare, quality, sampling, updates, words
-from postlens.plans import warehouse
+from pyspark.ml import PipelineModel
+
+from postlens.operators import activity, approx, engagement, graph, keys, langid, prepare, quality, sampling, updates, words
+from postlens.plans import jobs, warehouse
 from postlens.plans.workspace import fresh_path, fresh_table_name
 from postlens.sources import jsonl, table
 from postlens.sources.schema import TABLE_COLUMNS
@@ -340,15 +342,11 @@ def adhoc_sql_over_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def post_analysis_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole analysis run over the posts table; one row per figure."""
-    from postlens.plans import jobs
-
     return jobs.post_analysis(raw_posts(spark, base_dir), fresh_table_name("posts"), table_path=fresh_path(spark, "posts"))
 
 
 def upsert_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the posts table, then merge every delivery batch into it."""
-    from postlens.plans import jobs
-
     name = load_table(spark, base_dir)
     return jobs.upsert_deliveries(spark, name, read_table_file(spark, base_dir, "post_updates")).select(*TABLE_COLUMNS)
 
@@ -364,26 +362,18 @@ def jsonl_write_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def author_to_author_likes(spark: SparkSession, base_dir: str) -> DataFrame:
-    from postlens.operators import graph
-
     return graph.author_to_author_likes(raw_posts(spark, base_dir))
 
 
 def reciprocal_author_likes(spark: SparkSession, base_dir: str) -> DataFrame:
-    from postlens.operators import graph
-
     return graph.reciprocal_author_likes(graph.author_to_author_likes(raw_posts(spark, base_dir)))
 
 
 def author_like_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
-    from postlens.operators import graph
-
     return graph.author_like_pagerank(raw_posts(spark, base_dir))
 
 
 def author_like_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    from postlens.operators import graph
-
     return graph.author_like_components(raw_posts(spark, base_dir))
 
 
@@ -392,10 +382,6 @@ def author_like_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def language_detection_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on posts outside the hold-out, save the model, predict every post."""
-    from pyspark.ml import PipelineModel
-
-    from postlens.operators import langid
-
     posts = raw_posts(spark, base_dir)
     path = fresh_path(spark, "langid-model")
     langid.train(posts).save(path)
