@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import count_non_null, parse_publish_time
 from postlens.functions.columns import DUCKDB_PUBLISH_TS
-from postlens.operators.joins import keys_in
+from postlens.operators.joins import broadcast_if_small, keys_in
 from postlens.sources.schema import KEY_COLUMNS, POST_COLUMNS
 
 # Batch b covers the day starting at DELIVERY_EPOCH + (b - 1) days.
@@ -120,10 +120,9 @@ def like_growth_per_batch(updates: DataFrame, posts: DataFrame) -> DataFrame:
     broadcast semi join after a size check.
     """
     delivered = updates.select("batch_id", *KEY_COLUMNS, count_non_null("liker_ids").alias("after"))
-    known = keys_in(posts, delivered, KEY_COLUMNS)
-    before = (
-        posts.select(*KEY_COLUMNS, count_non_null("liker_ids").alias("before"))
-        .join(known, on=KEY_COLUMNS, how="left_semi")
+    known = broadcast_if_small(delivered.select(*KEY_COLUMNS).distinct())
+    before = posts.select(*KEY_COLUMNS, count_non_null("liker_ids").alias("before")).join(
+        known, on=KEY_COLUMNS, how="left_semi"
     )
     edits = delivered.join(before, on=KEY_COLUMNS, how="inner")
     return edits.groupBy("batch_id").agg(
