@@ -10,6 +10,7 @@ session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from postlens.plans.workspace import fresh_path, fresh_table_name
 from postlens.sources import jsonl, table
 from postlens.sources.schema import TABLE_COLUMNS
 
+logger = logging.getLogger(__name__)
+
 
 def read_table_file(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """``<base_dir>/<name>.parquet`` as a DataFrame."""
@@ -381,8 +384,17 @@ def author_like_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def language_detection_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train on posts outside the hold-out, save the model, predict every post."""
+    """Train on posts outside the hold-out, save the model, predict every post.
+
+    The held-out accuracy is written as JSON next to the model
+    (``<model>-accuracy``) and logged.
+    """
     posts = raw_posts(spark, base_dir)
     path = fresh_path(spark, "langid-model")
     langid.train(posts).save(path)
-    return langid.predict(PipelineModel.load(path), posts)
+    predictions = langid.predict(PipelineModel.load(path), posts)
+    score = langid.held_out_accuracy(posts, predictions)
+    score.write.json(f"{path}-accuracy")
+    row = spark.read.json(f"{path}-accuracy").collect()[0]
+    logger.info("language model %s: held-out accuracy %s over %s posts", path, row["accuracy"], row["posts"])
+    return predictions
