@@ -77,7 +77,7 @@ def top_words_per_group(df: DataFrame, group: str, text: str = "content", k: int
 
 
 # Reference SQL (DuckDB) for the word reports. DuckDB's lower() uses simple
-# case mapping, so the reference first applies the two full-mapping rules that
+# case mapping, so the SQL below first applies the two full-mapping rules that
 # matter here: dotted capital I becomes "i" plus a combining dot above, and a
 # capital sigma ending a word becomes a final sigma.
 _LOWER = (

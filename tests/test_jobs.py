@@ -67,7 +67,7 @@ def test_table_reads_prune_partitions(spark, small):
     assert "PartitionFilters" in plan and "isnotnull(lang" in plan
 
 
-def test_upsert_matches_reference_and_reruns_to_the_same_table(spark, small):
+def test_upsert_matches_reference_sql_and_reruns_to_the_same_table(spark, small):
     name = reports.load_table(spark, small)
     deliveries = reports.read_table_file(spark, small, "post_updates")
     first = jobs.upsert_deliveries(spark, name, deliveries).select(*TABLE_COLUMNS).collect()
