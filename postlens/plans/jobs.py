@@ -82,6 +82,14 @@ def _analyse(spark: SparkSession, clean: DataFrame, table_name: str, table_path,
     return spark.createDataFrame(out.collect(), out.schema)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer
+    partitions (a gzipped file is read by one task), so the parsing that
+    follows uses the whole cluster."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def load_jsonl(
     spark: SparkSession,
     path: str | list[str],
@@ -93,15 +101,15 @@ def load_jsonl(
     """Load JSON Lines export files (plain or gzipped, a file or a folder) into
     the partitioned table.
 
-    Lines are parsed under the 14-field schema in one scan; lines that are not
+    Lines are parsed under the 14-field schema in one scan (spread over the
+    cluster first when the files yield few read tasks); lines that are not
     JSON objects are written with their file path to ``quarantine_path`` (JSON
     Lines, a new folder); blank lines are skipped. A repeated key among the
     parsed posts aborts the load before the table is written. Returns the
     loaded table.
     """
-    parsed = jsonl.parse_post_lines(jsonl.read_post_files(spark, path), "line", keep_line=True).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    lines = spread(jsonl.read_post_files(spark, path))
+    parsed = jsonl.parse_post_lines(lines, "line", keep_line=True).persist(StorageLevel.MEMORY_AND_DISK)
     posts = parsed.where(~F.col("malformed")).select(*POST_COLUMNS)
     assert_unique_keys(posts)
     jsonl.write_jsonl(parsed.where(F.col("malformed")).select("file", "line"), quarantine_path)
