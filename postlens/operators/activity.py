@@ -17,16 +17,29 @@ def group_size_distribution(df: DataFrame, key: str) -> DataFrame:
 
     One row: ``n_groups``, ``mean``, ``stddev`` (sample; NULL with one group),
     ``min`` and ``max`` of the group sizes. No rows give 0 and four NULLs.
-    Only ``key`` is read.
+    Only ``key`` is read. Sizes are whole numbers, so their count, sum and sum of
+    squares are summed exactly and rounded once at the end: the figures do not
+    depend on how rows are partitioned.
     """
     sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("size"))
-    return sizes.agg(
+    exact = "decimal(38,0)"
+    totals = sizes.agg(
         F.count(F.lit(1)).alias("n_groups"),
-        F.avg("size").cast("double").alias("mean"),
-        F.stddev_samp("size").cast("double").alias("stddev"),
+        F.sum("size").alias("total"),
+        F.sum(F.col("size").cast(exact) * F.col("size").cast(exact)).alias("squares"),
         F.min("size").alias("min"),
         F.max("size").alias("max"),
     )
+    n = F.col("n_groups")
+    spread = n.cast(exact) * F.col("squares") - F.col("total").cast(exact) * F.col("total").cast(exact)
+    variance = spread.cast("double") / (n * (n - 1)).cast("double")
+    return totals.select(
+        "n_groups",
+        (F.col("total").cast("double") / n.cast("double")).alias("mean"),
+        F.when(n > 1, F.sqrt(variance)).alias("stddev"),
+        "min",
+        "max",
+    )
 
 
 def describe_distribution(dist: DataFrame, label: str) -> DataFrame:
