@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions import coerce_int, parse_publish_time
+from postlens.functions import coerce_int
 from pyspark.ml import PipelineModel
 
 from postlens.operators import activity, approx, engagement, graph, keys, langid, prepare, quality, sampling, updates, words
