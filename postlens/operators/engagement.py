@@ -146,6 +146,8 @@ def top_likers(df: DataFrame, k: int = 100) -> DataFrame:
         "liker_id", F.lit(True).alias("is_author")
     )
     ranked = top.join(flagged, on="liker_id", how="left").withColumn("is_author", F.coalesce("is_author", F.lit(False)))
+    # A window without a partition key moves its rows to one task; here it only
+    # ever ranks the k rows left after the limit.
     order = Window.orderBy(F.desc("likes"), F.asc("liker_id"))
     return ranked.select(
         F.row_number().over(order).cast("int").alias("rank"), "liker_id", "likes", "posts_liked", "is_author"

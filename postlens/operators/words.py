@@ -47,6 +47,7 @@ def word_counts(
 def top_words(df: DataFrame, text: str = "content", k: int = 100) -> DataFrame:
     """The ``k`` most frequent words with ``rank`` (ties: word ascending)."""
     top = word_counts(df, text, ordered=False).orderBy(F.desc("count"), F.asc("word")).limit(k)
+    # Ranks only the k rows left after the limit, so one task is enough.
     order = Window.orderBy(F.desc("count"), F.asc("word"))
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "word", "count")
 
