@@ -1,8 +1,9 @@
 """End-to-end jobs: analyse and load posts, load JSON Lines exports, sample
 records, count words and merge deliveries into the table.
 
-Jobs act (they write tables and files); their results are lazy DataFrames over
-what they wrote or over cached cleaned rows.
+Jobs act (they write tables and files). Their results are lazy DataFrames over
+what they wrote, except the analysis job, which returns its few dozen computed
+figures.
 """
 
 from __future__ import annotations
