@@ -186,6 +186,43 @@ def language_mix_per_blog(df: DataFrame) -> DataFrame:
         (-F.col("__main.neg") / F.col("posts")).cast("double").alias("main_share"),
     )
 
+
+def blog_size_skew(df: DataFrame, percents: tuple[int, ...] = (1, 10)) -> DataFrame:
+    """How concentrated posts are in the largest blogs, for sizing and skew.
+
+    One row: ``blogs``, ``posts``, ``largest_blog_posts`` and, for each p in
+    ``percents``, ``top_<p>pct_share``: the fraction of all posts held by the
+    ceil(p% x blogs) largest blogs. Exact, and computed from the histogram of
+    blog sizes: distinct sizes are at most about sqrt(2 x posts), so the
+    running totals over that histogram stay small however many blogs there are.
+    """
+    hist = posts_per_blog_counts(df).groupBy("posts").agg(F.count(F.lit(1)).alias("n"))
+    # The histogram is small (see above), so ordering it in one task is cheap.
+    down = Window.orderBy(F.desc("posts")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(F.lit(1))
+    steps = hist.select(
+        "posts",
+        "n",
+        F.sum("n").over(down).alias("cum_blogs"),
+        F.sum(F.col("posts") * F.col("n")).over(down).alias("cum_posts"),
+        F.sum("n").over(whole).alias("blogs"),
+        F.sum(F.col("posts") * F.col("n")).over(whole).alias("total"),
+    )
+    parts = [F.max("blogs").alias("blogs"), F.max("total").alias("total"), F.max("posts").alias("largest")]
+    for p in percents:
+        k = F.expr(f"(blogs * {int(p)} + 99) div 100")
+        before = F.col("cum_blogs") - F.col("n")
+        inside = (before < k) & (k <= F.col("cum_blogs"))
+        top = F.col("cum_posts") - F.col("posts") * F.col("n") + (k - before) * F.col("posts")
+        parts.append(F.max(F.when(inside, top)).alias(f"top_{int(p)}"))
+    agg = steps.agg(*parts)
+    return agg.select(
+        F.coalesce("blogs", F.lit(0)).cast("bigint").alias("blogs"),
+        F.coalesce("total", F.lit(0)).cast("bigint").alias("posts"),
+        F.col("largest").cast("bigint").alias("largest_blog_posts"),
+        *[F.try_divide(F.col(f"top_{int(p)}"), F.col("total")).cast("double").alias(f"top_{int(p)}pct_share") for p in percents],
+    )
+
 # Reference SQL (DuckDB, over the raw ``posts`` table) for the reports above.
 _CLEAN = f"WITH c AS ({DUCKDB_CLEAN_POSTS})"
 
@@ -254,3 +291,12 @@ LANGUAGE_MIX_PER_BLOG_SQL = (
     "SELECT t.blog_id, t.langs, t.posts, r.lang_n AS main_lang, r.n::DOUBLE / t.posts AS main_share "
     "FROM t JOIN r ON r.blog_id = t.blog_id AND r.rn = 1 WHERE t.langs >= 2"
 )
+
+BLOG_SIZE_SKEW_SQL = (
+    "WITH b AS (SELECT blog_id, count(*) AS n FROM posts GROUP BY blog_id), "
+    "r AS (SELECT n, row_number() OVER (ORDER BY n DESC, blog_id) AS rn, count(*) OVER () AS blogs, "
+    "sum(n) OVER () AS total FROM b) "
+    "SELECT max(blogs)::BIGINT AS blogs, max(total)::BIGINT AS posts, max(n)::BIGINT AS largest_blog_posts, "
+    "sum(n) FILTER (WHERE rn <= (blogs * 1 + 99) // 100)::DOUBLE / max(total) AS top_1pct_share, "
+    "sum(n) FILTER (WHERE rn <= (blogs * 10 + 99) // 100)::DOUBLE / max(total) AS top_10pct_share FROM r"
+)

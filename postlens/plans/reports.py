@@ -104,6 +104,10 @@ def active_blogs_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.active_blogs_per_year(cleaned(spark, base_dir))
 
 
+def blog_size_skew(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.blog_size_skew(raw_posts(spark, base_dir))
+
+
 def language_mix_per_blog(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.language_mix_per_blog(raw_posts(spark, base_dir))
 

@@ -207,3 +207,15 @@ def test_publish_time_ignores_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     df = spark.createDataFrame([("2012-03-11 02:30:00",)], "d string")
     assert df.select(parse_publish_time("d").cast("string")).collect()[0][0] == "2012-03-11 02:30:00"
+
+
+def test_blog_size_skew_edges(spark):
+    empty = spark.createDataFrame([], "blog_id bigint")
+    assert tuple(activity.blog_size_skew(empty).collect()[0]) == (0, 0, None, None, None)
+    one = spark.createDataFrame([(7,), (7,)], "blog_id bigint")
+    assert tuple(activity.blog_size_skew(one).collect()[0]) == (1, 2, 2, 1.0, 1.0)
+    # 30 blogs: sizes 5, 5 (a tie across the cut-off for the top 3), then 28 of size 1.
+    rows = [(1,)] * 5 + [(2,)] * 5 + [(b,) for b in range(3, 31)]
+    row = activity.blog_size_skew(spark.createDataFrame(rows, "blog_id bigint")).collect()[0]
+    assert (row.blogs, row.posts, row.largest_blog_posts) == (30, 38, 5)
+    assert row.top_1pct_share == pytest.approx(5 / 38) and row.top_10pct_share == pytest.approx(11 / 38)
