@@ -170,7 +170,7 @@ def _sql_value(v) -> str:
     return "NULL" if v is None else str(int(v)) if isinstance(v, int) else "'" + str(v).replace("'", "''") + "'"
 
 
-def replace_rows(spark: SparkSession, table_name: str, new_rows: DataFrame, broadcast_keys: bool = True) -> int:
+def replace_rows(spark: SparkSession, table_name: str, new_rows: DataFrame, broadcast_keys: bool | None = None) -> int:
     """Replace table rows by key with ``new_rows`` (table layout), rewriting only
     the partitions that change; returns how many partitions were rewritten.
 
@@ -179,11 +179,15 @@ def replace_rows(spark: SparkSession, table_name: str, new_rows: DataFrame, broa
     the rows being replaced and the rows arriving. The rewrite uses dynamic
     partition overwrite: new files are staged and swap in
     at commit, so a retried task still reads the old partition files. A
-    partition left with no rows is dropped from the table.
+    partition left with no rows is dropped from the table. The new keys are
+    broadcast when ``broadcast_keys`` is true, or, by default, when a bounded
+    count shows they are few enough.
     """
     current = table.read_table(spark, table_name)
     new_keys = new_rows.select(*KEY_COLUMNS)
-    if broadcast_keys:
+    if broadcast_keys is None:
+        new_keys = broadcast_if_small(new_keys)
+    elif broadcast_keys:
         new_keys = F.broadcast(new_keys)
     flagged = new_keys.withColumn("__new", F.lit(1))
     existing = (
