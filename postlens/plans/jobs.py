@@ -26,7 +26,12 @@ def _figure(name, value) -> list:
 
 
 def post_analysis(
-    posts: DataFrame, table_name: str, table_path: str | None = None, mode: str = "errorifexists", latest_k: int = 10
+    posts: DataFrame,
+    table_name: str,
+    table_path: str | None = None,
+    mode: str = "errorifexists",
+    latest_k: int = 10,
+    storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
 ) -> DataFrame:
     """Validate posts, compute posting and like statistics, load the table and
     answer the three table queries; one row per figure (``figure``, ``value``).
@@ -35,10 +40,12 @@ def post_analysis(
     key check, the statistics and the table write, and released once the
     figures (a few dozen rows) are computed. A repeated key aborts the run
     before anything is written. The table figures are read from the written
-    table. Author ids never reach the driver.
+    table. Author ids never reach the driver. ``storage_level`` sets where the
+    reused rows live (``DISK_ONLY`` keeps executor memory free on very large
+    inputs); lost blocks are recomputed from the input.
     """
     spark = posts.sparkSession
-    clean = clean_posts(posts, check_keys=False).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = clean_posts(posts, check_keys=False).persist(storage_level)
     try:
         return _analyse(spark, clean, table_name, table_path, mode, latest_k)
     finally:
