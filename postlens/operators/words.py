@@ -80,10 +80,14 @@ def top_words_per_group(df: DataFrame, group: str, text: str = "content", k: int
 # Reference SQL (DuckDB) for the word reports. DuckDB's lower() uses simple
 # case mapping, so the SQL below first applies the two full-mapping rules that
 # matter here: dotted capital I becomes "i" plus a combining dot above, and a
-# capital sigma ending a word becomes a final sigma.
+# capital sigma ending a word becomes a final sigma (apostrophes, periods and
+# colons after it are skipped before looking for a following letter, as the
+# Unicode rule skips case-ignorable characters).
+_IGNORABLE = "chr(39) || chr(8217) || '.:'"
 _LOWER = (
     "lower(regexp_replace(replace({0}, chr(304), 'i' || chr(775)), "
-    "'(\\p{{L}})' || chr(931) || '(\\P{{L}}|$)', '\\1' || chr(962) || '\\2', 'g'))"
+    "'(\\p{{L}})' || chr(931) || '([' || " + _IGNORABLE + " || ']*)([^\\p{{L}}' || " + _IGNORABLE + " || ']|$)', "
+    "'\\1' || chr(962) || '\\2\\3', 'g'))"
 )
 _KEPT = (
     f"list_filter(list_transform(string_split_regex({_LOWER}, '[ \\r\\n]'), "
