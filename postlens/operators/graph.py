@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.columns import DUCKDB_LIKES
 from postlens.operators.engagement import distinct_authors, like_edges
+from postlens.plans.workspace import materialise
 
 DAMPING = 0.85
 
@@ -97,63 +98,57 @@ def pagerank(
             saved = z
             if change <= tol * total:
                 break
+    else:
+        raise RuntimeError(f"ranks have not settled to {tol} in {max_iter} steps; allow more or relax the tolerance")
     total = z.agg(F.sum("z")).collect()[0][0]
     return z.select("id", (F.col("z") / F.lit(total)).alias("rank"))
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge, without self-loops: ``u`` -> neighbour ``v``."""
-    e = edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
-    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).where(F.col("u") != F.col("v"))
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``id`` and ``component`` (the least id reachable) for every node of ``edges``.
 
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    nbr = _undirected(edges)
-    low = nbr.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return nbr.where(F.col("v") > F.col("u")).join(low, on="u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    nbr = _undirected(edges).where(F.col("v") < F.col("u"))
-    low = nbr.groupBy("u").agg(F.min("v").alias("m"))
-    linked = nbr.join(low, on="u")
-    spokes = linked.where(F.col("v") != F.col("m")).select(F.col("v").alias("a"), F.col("m").alias("b"))
-    hubs = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return spokes.unionByName(hubs)
-
-
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % (1 << 40))).collect()[0]
-    return tuple(row)
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    ``edges`` has ``a`` and ``b`` (direction ignored). Each round every node
+    moves to the neighbour that comes first in a random order, and the edges are
+    rewritten between the nodes that remain. This removes a constant share of the
+    nodes per round whatever the shape of the graph, so the loop runs until no
+    edge is left and needs no cap. A hub is one row per task in the grouping
+    (``min_by`` combines before the shuffle); the tables of moves are written out
+    first, so that the joins read both sides afresh and adaptive execution can
+    split a hub's edges, or broadcast the moves when they are small.
+    """
+    pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    current = materialise(edges.where(F.col("a") != F.col("b")).select(*pair).distinct(), "edges")
+    moves: list[DataFrame] = []
+    while not current.isEmpty():
+        rank = F.xxhash64(F.lit(len(moves)), F.col("v"))
+        ends = current.select(F.explode(F.array(
+            F.struct(F.col("a").alias("u"), F.col("b").alias("v")), F.struct(F.col("b").alias("u"), F.col("a").alias("v")),
+            F.struct(F.col("a").alias("u"), F.col("a").alias("v")), F.struct(F.col("b").alias("u"), F.col("b").alias("v")),
+        )).alias("e")).select("e.*")
+        moved = materialise(ends.groupBy("u").agg(F.min(F.struct(rank.alias("r"), "v")).alias("m")).select("u", F.col("m.v").alias("to")), "moves")
+        moves.append(moved)
+        step = current.join(moved.select(F.col("u").alias("a"), F.col("to").alias("x")), on="a").join(
+            moved.select(F.col("u").alias("b"), F.col("to").alias("y")), on="b"
+        )
+        step = step.where(F.col("x") != F.col("y")).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        current = materialise(step.distinct(), "edges")
+    if not moves:
+        return current.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    labels = moves[-1]
+    for earlier in reversed(moves[:-1]):
+        later = labels.select(F.col("u").alias("to"), F.col("to").alias("next"))
+        labels = earlier.join(later, on="to", how="left").select("u", F.coalesce("next", "to").alias("to"))
+    labels = materialise(labels, "labels") if len(moves) > 1 else labels
+    least = materialise(labels.groupBy("to").agg(F.min("u").alias("component")), "least")
+    return labels.join(least, on="to").select(F.col("u").alias("id"), "component")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the least id of its component) for every node.
 
-    ``edges`` has ``a`` and ``b`` (direction ignored). Alternates large-star and
-    small-star rounds (Kiveris et al., 2014), which turn each component into a
-    star around its least id in O(log^2 n) rounds; each round groups by node
-    with a combinable ``min`` and is checkpointed. A node without edges is its
-    own component.
+    A node without edges is its own component; see :func:`component_labels`.
     """
-    current = (
-        edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-        .checkpoint()
-    )
-    seen = _fingerprint(current)
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).distinct().checkpoint()
-        now = _fingerprint(current)
-        if now == seen:
-            break
-        seen = now
-    labels = _undirected(current).groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
-    return (
-        nodes.join(labels.withColumnRenamed("u", "id"), on="id", how="left")
-        .select("id", F.coalesce("component", "id").alias("component"))
-    )
+    return nodes.join(component_labels(edges), on="id", how="left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def author_like_pagerank(df: DataFrame, **options) -> DataFrame:
