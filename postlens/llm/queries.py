@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import exact_dedup, mixing, packing, toxicity
+from postlens.llm import exact_dedup, mixing, packing, shingle_join, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -43,3 +43,9 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentence", "sentence_score"
     )
+
+
+def shingle_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents linked by 85 % equal four-word shingles."""
+    found = shingle_join.near_duplicates(_table(spark, base_dir, "documents"), words=4, percent=85)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,13 +22,13 @@ from pyspark.sql import functions as F
 
 from postlens.llm.words import text_slices, word_codes, word_hashes
 
-TRAINING_ROWS = 8000  # documents that the model is fitted on, about
+TRAINING_ROWS = 5000  # documents that the model is fitted on, about
 FEATURES = 1 << 18
 BEGINNING = 5  # letters of a word that count as its beginning
 LEAST_DOCS = 4  # a feature seen in fewer training documents has no weight
-STEPS = 150
+STEPS = 100
 RATE = 0.1
-DECAY = 3e-5
+DECAY = 5e-3  # pull of unneeded weights to zero, over the root of the number of documents
 PRIOR = -6.0  # log-odds of a sentence without any known word
 
 
@@ -41,14 +42,22 @@ def _features(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(text_of_sentence, sentence_of_word, features_of_word)`` for a batch of texts."""
+    """``(text_of_sentence, sentence_of_word, features_of_word)`` for a batch of texts.
+
+    A word that repeats within a sentence counts once there.
+    """
     marked = pc.replace_substring(pc.fill_null(texts, ""), "\n", " . ")
     starts, codes, distinct = word_codes(marked)
     features, ends = _features(distinct)
     text = np.repeat(np.arange(len(texts)), np.diff(starts))
     new = np.ones(len(codes), bool)
     new[1:] = ends[codes[:-1]] | (text[1:] != text[:-1])
-    return text[new], np.cumsum(new) - 1, features[codes]
+    word = np.unique((np.cumsum(new) - 1) * max(1, len(distinct)) + codes)
+    return text[new], word // max(1, len(distinct)), features[word % max(1, len(distinct))]
+
+
+def _chance(logit: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logit))
 
 
 def _noisy_or(logit: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
@@ -75,14 +84,15 @@ def fit(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     word, feature = np.repeat(sentence, 2), features.ravel()
     keep = known[feature]
     word, feature = word[keep], feature[keep]
+    decay = DECAY / np.sqrt(len(labels))
     mean, spread = np.zeros(FEATURES), np.zeros(FEATURES)
     for step in range(1, STEPS + 1):
         logit = weights[0] + np.bincount(word, weights=weights[feature], minlength=len(text))
         clean = _noisy_or(logit, text, len(labels))
         toxic = -np.expm1(np.minimum(clean, -1e-9))
         pull = np.where(labels > 0, np.exp(clean) / toxic, -1.0)
-        slope = pull[text] / (1 + np.exp(-logit)) / len(labels)
-        gradient = np.bincount(feature, weights=slope[word], minlength=FEATURES) - DECAY * np.sign(weights)
+        slope = pull[text] * _chance(logit) / len(labels)
+        gradient = np.bincount(feature, weights=slope[word], minlength=FEATURES) - decay * np.sign(weights)
         gradient[0] = slope.sum()
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
@@ -111,6 +121,30 @@ def train(examples: DataFrame, text_col: str = "text", label_col: str = "toxic",
     return np.frombuffer(sample.repartition(1).mapInArrow(one_fit, "weights binary").first()[0], "<f4")
 
 
+def _document_scores(texts: pa.Array, w: np.ndarray, bias: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scores of a batch of texts, and the text and log-odds of each sentence."""
+    text, sentence, features = sentences(texts)
+    logit = bias + np.bincount(sentence, weights=w[features].sum(axis=1), minlength=len(text))
+    return np.clip(-np.expm1(_noisy_or(logit, text, len(texts))), 0, 1), text, logit
+
+
+def keep_below(docs: DataFrame, weights: np.ndarray, limit: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``limit``, all columns kept.
+
+    Rows are filtered where they lie, so nothing is shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(np.asarray(weights, np.float32))
+
+    @F.pandas_udf("double")
+    def scores(texts: pd.Series) -> pd.Series:
+        w = shared.value.astype(float)
+        bias, w[0] = w[0], 0.0
+        column = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+        return pd.Series(np.concatenate([np.zeros(0), *(_document_scores(s.column("text"), w, bias)[0] for s in text_slices(column, "text"))]))
+
+    return docs.where(scores(F.col(text_col)) < limit)
+
+
 def score(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``score`` (0 to 1), ``sentence`` (number of the worst sentence, from 0;
     NULL without words) and ``sentence_score`` for every row of ``docs``.
@@ -125,17 +159,15 @@ def score(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col
         w = shared.value.astype(float)
         bias, w[0] = w[0], 0.0
         for batch in (s for b in batches for s in text_slices(b, "text")):
-            text, sentence, features = sentences(batch.column("text"))
-            logit = bias + np.bincount(sentence, weights=w[features].sum(axis=1), minlength=len(text))
+            total, text, logit = _document_scores(batch.column("text"), w, bias)
             n = batch.num_rows
-            total = -np.expm1(_noisy_or(logit, text, n))
             order = np.lexsort((np.arange(len(text)), -logit, text))
             there, first = np.unique(text[order], return_index=True)
             worst, value = np.full(n, -1), np.zeros(n)
             worst[there] = order[first] - np.searchsorted(text, there)
-            value[there] = 1 / (1 + np.exp(-logit[order[first]]))
+            value[there] = _chance(logit[order[first]])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.clip(total, 0, 1)), pa.array(worst, mask=worst < 0), pa.array(value)],
+                [batch.column("id"), pa.array(total), pa.array(worst, mask=worst < 0), pa.array(value)],
                 ["id", "score", "sentence", "sentence_score"],
             )
 
