@@ -13,11 +13,11 @@ BROADCAST_MAX_ROWS = 10_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    Runs a bounded count (it stops after ``max_rows + 1`` rows). Otherwise the
+    The count is combined within each task before it is shuffled. Otherwise the
     frame is returned unchanged and Spark plans a shuffle join, where adaptive
     execution can still split skewed keys.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
