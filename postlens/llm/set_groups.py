@@ -79,17 +79,21 @@ def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
+def in_blocks(clusters: DataFrame) -> DataFrame:
+    """``clusters`` (``id``, ``cluster``) with ``blocks``: over how many blocks of
+    about ``BLOCK`` sets the cluster is spread."""
+    sizes = materialise(clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).where("blocks > 1"), "blocks")
+    return clusters.join(broadcast_if_small(sizes, 1_000_000), on="cluster", how="left").select("id", "cluster", F.coalesce("blocks", F.lit(1)).alias("blocks"))
+
+
 def verified_edges(members: DataFrame, percent: int) -> DataFrame:
     """Edges ``a``, ``b`` that connect exactly what truly linked sets connect.
 
     ``members`` has ``id`` (BIGINT), ``tokens`` (the set's sorted 64-bit hashes as
-    binary) and ``cluster``; only sets of one cluster are compared.
+    binary), ``cluster`` and ``blocks``; only sets of one cluster are compared.
     """
-    members = materialise(members, "members")
-    blocks = members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = members.join(broadcast_if_small(materialise(blocks.where("blocks > 1"), "blocks"), 1_000_000), on="cluster", how="left")
-    own = F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = members.withColumn("own", own).withColumn("other", other).select(
         "id", "tokens", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
     )
