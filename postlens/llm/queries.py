@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import exact_dedup, mixing, packing, shingle_join, toxicity
+from postlens.llm import chat, exact_dedup, mixing, packing, paragraph_dedup, shingle_join, token_files, toxicity, vector_join
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,25 @@ def shingle_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents linked by 85 % equal four-word shingles."""
     found = shingle_join.near_duplicates(_table(spark, base_dir, "documents"), words=4, percent=85)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def token_files_read_back(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place, length and checksum in the compressed token files."""
+    return token_files.through_files(_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_paragraphs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paragraphs that repeat an earlier one exactly or nearly, with the one that stays."""
+    found = paragraph_dedup.repeated_paragraphs(_table(spark, base_dir, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "keep_id": "keep_doc_id"})
+
+
+def near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and components of all embeddings at a cosine of 0.95."""
+    found = vector_join.near_vectors(_table(spark, base_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def formatted_chats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All conversations with repaired roles, rendered turn by turn."""
+    return chat.format_chats(_table(spark, base_dir, "conversations")).withColumnRenamed("conv", "conv_id")

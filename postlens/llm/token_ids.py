@@ -39,8 +39,9 @@ class PieceEncoder:
             lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values)))
         return pa.concat_arrays(lists) if lists else self.ids.slice(0, 0)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """``(starts, ids)``: text i has ``ids[starts[i]:starts[i + 1]]``; NULL counts as empty."""
+    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """``(starts, take, lists)``: text i's ids are those of ``lists[take[j]]`` for j from
+        ``starts[i]`` to ``starts[i + 1]``; NULL counts as empty."""
         texts = pc.fill_null(texts, "")
         whole = pc.match_substring_regex(texts, _WHOLE).to_numpy(zero_copy_only=False)
         cut = pc.if_else(pa.array(whole), "", texts)
@@ -61,7 +62,12 @@ class PieceEncoder:
         heads = flat.take(pa.array(first)).to_pylist()
         heads = [t if w else h for w, h, t in zip(whole, heads, texts.to_pylist())] if whole.any() else heads
         take[first] = len(self.ids) + np.arange(len(first))
-        found = pa.concat_arrays([self.ids, self._encode(heads)]).take(pa.array(take))
+        return offsets.astype(np.int64), take, pa.concat_arrays([self.ids, self._encode(heads)])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``(starts, ids)``: text i has ``ids[starts[i]:starts[i + 1]]``; NULL counts as empty."""
+        offsets, take, lists = self.look_up(texts)
+        found = lists.take(pa.array(take))
         ends = found.offsets.to_numpy() - found.offsets[0].as_py()
         return ends[offsets].astype(np.int64), found.flatten().to_numpy()
 
