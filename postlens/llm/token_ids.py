@@ -51,14 +51,17 @@ class PieceEncoder:
         first = offsets[:-1]  # a text has at least one piece, and its first follows no space
         pieces = flat.dictionary_encode()
         place = pc.index_in(pieces.dictionary, value_set=self.known)
-        new = pieces.dictionary.filter(pc.is_null(place))
-        if len(new):
-            if len(self.known) + len(new) > PIECES_KEPT:
-                self.known, self.ids, new = self.known.slice(0, 0), self.ids.slice(0, 0), pieces.dictionary
+        if place.null_count and len(self.known) + place.null_count > PIECES_KEPT:
+            self.known, self.ids = self.known.slice(0, 0), self.ids.slice(0, 0)
+            place = pa.nulls(len(place), pa.int32())
+        missing = pc.is_null(place).to_numpy(zero_copy_only=False)
+        place = pc.fill_null(place, 0).to_numpy().astype(np.int64)
+        if missing.any():
+            new = pieces.dictionary.filter(pa.array(missing))
+            place[missing] = len(self.known) + np.arange(len(new))
             self.known = pa.concat_arrays([self.known, new])
             self.ids = pa.concat_arrays([self.ids, self._encode([f" {w}" for w in new.to_pylist()])])
-            place = pc.index_in(pieces.dictionary, value_set=self.known)
-        take = place.to_numpy(zero_copy_only=False).astype(np.int64)[pieces.indices.to_numpy()]
+        take = place[pieces.indices.to_numpy()]
         heads = flat.take(pa.array(first)).to_pylist()
         heads = [t if w else h for w, h, t in zip(whole, heads, texts.to_pylist())] if whole.any() else heads
         take[first] = len(self.ids) + np.arange(len(first))
