@@ -31,28 +31,28 @@ BANDS, ROWS = 16, 5
 SEEDS = mix(np.arange(1, BANDS * ROWS + 1)) | np.uint64(1)
 
 
-def _paragraphs(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
-    """``(row, paragraph, words, hash of all words, shingles)`` of each paragraph that is long enough."""
-    lines = pc.split_pattern(pc.fill_null(batch.column("text"), ""), "\n")
-    offsets = lines.offsets.to_numpy()
+def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(text_of_line, line_in_text, starts, hashes)``: line k has the word hashes
+    ``hashes[starts[k]:starts[k + 1]]``."""
+    lines = pc.split_pattern(pc.fill_null(texts, ""), "\n")
+    size = np.diff(lines.offsets.to_numpy())
     starts, codes, distinct = word_codes(lines.flatten())
-    hashes = word_hashes(distinct)[codes]
-    row = np.repeat(np.arange(len(lines)), np.diff(offsets))
-    for k in np.flatnonzero(np.diff(starts) >= LEAST_WORDS):
-        own = hashes[starts[k] : starts[k + 1]]
-        whole = int(shingle_hashes(own, len(own)).view(np.int64)[0])
-        yield int(row[k]), int(k - offsets[row[k]] + offsets[0]), len(own), whole, np.unique(shingle_hashes(own, WORDS))
-
-
-def _bands(sets: list[np.ndarray]) -> np.ndarray:
-    """The band keys of each set, one row per set."""
-    starts = np.cumsum([0, *map(len, sets)])[:-1]
-    tokens = np.concatenate(sets)
-    keys = np.empty((len(sets), BANDS), np.uint64)
+    return np.repeat(np.arange(len(texts)), size), np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size), starts, word_hashes(distinct)[codes]
+
+
+def _bands(hashes: np.ndarray, starts: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The band keys of each paragraph, one row per paragraph, from its word hashes."""
+    shingles = np.zeros(len(hashes) - WORDS + 1, np.uint64)
+    for k in range(WORDS):
+        shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + hashes[k : len(hashes) - WORDS + 1 + k]
+    count = size - WORDS + 1
+    begin = np.cumsum(count) - count
+    tokens = mix(shingles[np.arange(count.sum()) + np.repeat(starts - begin, count)])
+    keys = np.empty((len(starts), BANDS), np.uint64)
     for band in range(BANDS):
-        key = np.full(len(sets), band, np.uint64)
+        key = np.full(len(starts), band, np.uint64)
         for seed in SEEDS[band * ROWS : (band + 1) * ROWS]:
-            key = mix(key ^ np.minimum.reduceat((tokens ^ (tokens >> np.uint64(31))) * seed, starts))
+            key = mix(key ^ np.minimum.reduceat(tokens * seed, begin))
         keys[:, band] = key
     return keys.view(np.int64)
 
@@ -70,26 +70,39 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in text_slices(b, "text")):
-            if found := list(_paragraphs(batch)):
-                row, *columns, sets = zip(*found)
-                keys = _bands(list(sets))
+            row, line, starts, hashes = _lines(batch.column("text"))
+            size = np.diff(starts)
+            long = np.flatnonzero(size >= LEAST_WORDS)
+            if len(long):
+                place = np.arange(len(hashes)) - np.repeat(starts[:-1], size)
+                whole = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + mix(place)), dtype=np.uint64)])
+                node = mix(whole[starts[long + 1]] - whole[starts[long]]).view(np.int64)
+                keys = _bands(hashes, starts[long], size[long])
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel()))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(row)), *(pa.array(c, pa.int64()) for c in columns), lists], ["id", "paragraph", "n_words", "node", "keys"]
-                )
+                columns = [batch.column("id").take(pa.array(row[long])), pa.array(line[long]), pa.array(size[long]), pa.array(node), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "paragraph", "n_words", "node", "keys"])
 
     found = materialise(texts.mapInArrow(describe, "id bigint, paragraph bigint, n_words bigint, node bigint, keys array<bigint>"), "paragraphs")
     candidates = component_labels(bucket_edges(found.select(F.col("node").alias("id"), "keys")))
     clusters = in_blocks(candidates.withColumnRenamed("component", "cluster"))
     clusters = broadcast_if_small(materialise(clusters.withColumnRenamed("id", "node"), "clusters"), 1_000_000)
 
+    # One occurrence of each clustered paragraph, listed by document.
+    chosen = found.join(clusters, on="node").groupBy("node", "cluster", "blocks").agg(F.min(F.struct("id", "paragraph")).alias("at"))
+    chosen = chosen.groupBy("at.id").agg(F.collect_list(F.struct("at.paragraph", "node", "cluster", "blocks")).alias("chosen"))
+
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in text_slices(b, "text")):
-            own = {whole: tokens for _, _, _, whole, tokens in _paragraphs(batch)}
-            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), pa.array([t.tobytes() for t in own.values()], pa.binary())], ["node", "tokens"])
-
-    members = texts.mapInArrow(tokenise, "node bigint, tokens binary").join(clusters, on="node")
-    members = members.groupBy("node", "cluster", "blocks").agg(F.first("tokens").alias("tokens")).withColumnRenamed("node", "id")
+            row, _, starts, hashes = _lines(batch.column("text"))
+            begin, out = np.searchsorted(row, np.arange(batch.num_rows)), []
+            for i, own in enumerate(batch.column("chosen").to_pylist()):
+                for c in own:
+                    k = begin[i] + c["paragraph"]
+                    tokens = np.unique(shingle_hashes(hashes[starts[k] : starts[k + 1]], WORDS))
+                    out.append({"id": c["node"], "tokens": tokens.tobytes(), "cluster": c["cluster"], "blocks": c["blocks"]})
+            yield pa.RecordBatch.from_pylist(out, pa.schema([("id", pa.int64()), ("tokens", pa.binary()), ("cluster", pa.int64()), ("blocks", pa.int32())]))
+
+    members = texts.join(chosen, on="id").select("text", "chosen").mapInArrow(tokenise, "id bigint, tokens binary, cluster bigint, blocks int")
     labels = component_labels(verified_edges(members, PERCENT)).withColumnRenamed("id", "node")
     labels = broadcast_if_small(materialise(labels, "components"), 1_000_000)
     placed = found.drop("keys").join(labels, on="node", how="left").withColumn("component", F.coalesce("component", "node"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import chat, exact_dedup, mixing, packing, paragraph_dedup, shingle_join, token_files, toxicity, vector_join
+from postlens.llm import chat, exact_dedup, mixing, packing, paragraph_dedup, repeated_spans, shingle_join, token_files, toxicity, vector_join
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,8 @@ def near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, base_dir: str) -> DataFrame:
     """All conversations with repaired roles, rendered turn by turn."""
     return chat.format_chats(_table(spark, base_dir, "conversations")).withColumnRenamed("conv", "conv_id")
+
+
+def without_repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without byte strings of 400 that occur elsewhere."""
+    return repeated_spans.remove_repeats(_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id").drop("kept")
