@@ -120,7 +120,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield pa.RecordBatch.from_arrays([pa.array([i] * len(at), batch.column("id").type), pa.array(at), pa.array(hashes.view(np.int64))], ["id", "first", "hash"])
 
     single = materialise(texts.join(unclear, on="id").mapInArrow(strings, f"id {kind}, first bigint, hash bigint"), "strings")
-    twice = single.distinct().groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    place = F.struct("id", "first")
+    twice = single.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("hash")
     edges = single.join(twice, on="hash").select("id", "first", F.col("first").alias("last"))
     spans = repeated.unionByName(edges).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
