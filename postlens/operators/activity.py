@@ -32,7 +32,7 @@ def group_size_distribution(df: DataFrame, key: str) -> DataFrame:
     )
     n = F.col("n_groups")
     spread = n.cast(exact) * F.col("squares") - F.col("total").cast(exact) * F.col("total").cast(exact)
-    variance = spread.cast("double") / (n * (n - 1)).cast("double")
+    variance = spread.cast("double") / (n.cast(exact) * (n - 1).cast(exact)).cast("double")
     return totals.select(
         "n_groups",
         (F.col("total").cast("double") / n.cast("double")).alias("mean"),

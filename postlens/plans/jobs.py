@@ -138,20 +138,20 @@ def sample_records(
 ) -> DataFrame:
     """Write a reproducible sample of about ``n`` JSON Lines records.
 
-    The record schema is inferred, so every field of a sampled line is written,
-    including fields outside the post schema. Lines that are not JSON objects
+    The original lines are written, so every value keeps its JSON type and the
+    sample can be loaded like the full export. Lines that are not JSON objects
     are left out. ``method`` is ``exact`` (the ``n`` smallest seeded hashes of
     the key) or ``bernoulli`` (each record kept with probability ``n/N``).
     The sample goes to a new folder. Returns the written sample read back.
     """
-    records = jsonl.read_json_objects(spark, in_path)
+    records = jsonl.read_json_objects(spark, in_path, line_col="__line")
     if method == "exact":
         sample = sampling.sample_exact(records, n, seed, keys)
     elif method == "bernoulli":
         sample = sampling.sample_bernoulli(records, n, seed)
     else:
         raise ValueError(f"method must be 'exact' or 'bernoulli', not {method!r}")
-    jsonl.write_jsonl(sample, out_path)
+    sample.select("__line").write.text(out_path)
     return jsonl.read_json_records(spark, out_path)
 
 

@@ -26,7 +26,8 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     lines give ``''``. Gzipped files are decompressed.
     """
     root = qualified_path(spark, path) + "/"
-    full = F.regexp_replace(F.col("_metadata.file_path"), URI_PREFIX, "")
+    # The path is percent-encoded, but a plus sign in it is a plus sign.
+    full = F.url_decode(F.replace(F.regexp_replace(F.col("_metadata.file_path"), URI_PREFIX, ""), F.lit("+"), F.lit("%2B")))
     relative = F.when(full.startswith(root), F.substring(full, len(root) + 1, 1 << 30)).otherwise(full)
     return (
         spark.read.option("recursiveFileLookup", "true")

@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from postlens.sources import jsonl
 from postlens.plans import reports
 from postlens.sources.schema import POST_SCHEMA
 from pyspark.sql import types as T
@@ -47,3 +48,12 @@ def test_typed_scan_matches_python_json(spark, request, folder):
         assert row.malformed == malformed, lines[line_id][:200]
         for name in POST_SCHEMA.fieldNames():
             assert row[name] == fields.get(name), (name, lines[line_id][:200])
+
+
+def test_only_lines_with_one_object_and_nothing_behind_it_are_posts(spark):
+    # Made-up lines for the test; only the first is one JSON object.
+    good = '{"blog_id":1,"post_id":1}'
+    bad = [good + good, good + " junk }", good + "}", '{"blog_id":NaN}', good + "," + good]
+    lines = spark.createDataFrame([(x,) for x in [good, *bad]], "line string")
+    got = {r.line: r.malformed for r in jsonl.parse_post_lines(lines, keep_line=True).collect()}
+    assert got == {good: False} | {x: True for x in bad}

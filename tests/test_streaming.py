@@ -37,6 +37,26 @@ def test_ingest_loads_each_file_once_and_stops_on_a_repeated_key(spark):
     assert table.read_table(spark, name).count() == 3
 
 
+def _epoch(spark, posts):
+    # Made-up export lines for the test.
+    return spark.createDataFrame([("f.jsonl", json.dumps({"blog_id": b, "post_id": p, "lang": "en"})) for b, p in posts], "file string, line string")
+
+
+def test_ingest_refuses_keys_of_a_batch_loaded_table_and_completes_a_stopped_append(spark):
+    name, path = fresh_table_name("ingest"), fresh_path(spark, "ingest-table")
+    sink = lambda: loads.IngestExports(name, path, fresh_path(spark, "quarantine"), fresh_path(spark, "state"))
+    sink()(_epoch(spark, [(1, 1)]), 0)
+    other = sink()
+    with pytest.raises(loads.KeyAlreadyLoadedError):
+        other(_epoch(spark, [(1, 1), (1, 2)]), 0)
+    assert table.read_table(spark, name).count() == 1
+    # An append that stopped half way: the check is on record, one of two posts is there.
+    spark.createDataFrame([(1,)], "epoch long").write.json(f"{other.state_path}/checked/epoch=1")
+    other(_epoch(spark, [(1, 1), (1, 2)]), 1)
+    other(_epoch(spark, [(1, 1), (1, 2)]), 1)
+    assert sorted(r.post_id for r in table.read_table(spark, name).collect()) == [1, 2]
+
+
 def test_word_count_stream_resumes_without_double_counting(spark):
     source = fresh_path(spark, "lines")
     out, ck = fresh_path(spark, "counts"), fresh_path(spark, "counts-ck")
