@@ -57,15 +57,15 @@ def test_latest_years_keeps_largest_years_and_puts_null_last(spark):
 
 
 def test_keys_same_post_in_two_blogs_is_fine(spark):
-    df = spark.createDataFrame([(1, 1, "title1", "body1", "10"), (2, 1, "title1", "body1", "30")], "blog_id bigint, post_id bigint, title string, body string, comment_count string")
+    df = spark.createDataFrame([(7, 42, "4"), (9, 42, "15")], "blog_id bigint, post_id bigint, comment_count string")
     out = prepare.clean_posts(df).collect()
-    assert sorted(r.comment_count for r in out) == [10, 30]
+    assert sorted(r.comment_count for r in out) == [4, 15]
     assert dict(prepare.clean_posts(df).dtypes)["comment_count"] == "int"
 
 
 def test_duplicate_keys_raise_naming_the_key(spark):
     df = spark.createDataFrame(
-        [(1, 1, "title1", 10), (1, 1, "title2", 20), (2, 2, "title3", 30)], "blog_id bigint, post_id bigint, title string, comment_count int"
+        [(5, 8, 0), (6, 8, 2), (5, 8, 7)], "blog_id bigint, post_id bigint, comment_count int"
     )
     with pytest.raises(keys.DuplicateKeyError, match="blog_id, post_id"):
         prepare.clean_posts(df)
