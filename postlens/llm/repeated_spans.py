@@ -2,10 +2,10 @@
 
 Every string of ``SPAN`` bytes is named by the least hash among the ``GRAM``-byte
 strings inside it, so equal strings have equal names wherever they stand. Successive
-strings with one name form a run. Names and whole runs are counted across all
-documents; where whole runs repeat, all their strings do. Only runs that share a
-name without being equal, at the edges of repeated passages, are compared string by
-string, one run of each kind.
+strings with one name form a run. Names are counted across all documents, and only
+runs whose name occurs again go on. Where whole runs repeat, all their strings do.
+Runs that share a name without being equal, at the edges of repeated passages, are
+compared string by string, one run of each kind.
 """
 
 from __future__ import annotations
@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.words import mix, text_slices
+from postlens.operators.joins import broadcast_if_small
 from postlens.plans.workspace import materialise
 
 SPAN = 400
-GRAM = 250
+GRAM = 300
+SLICE = 2_000_000  # bytes of text hashed at a time; working memory is about 100 times that
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 BYTE = mix(np.arange(1, 257))
+PLACE = np.uint64(0xFFFFFFFF)  # low half of a key: where its gram starts
 
 
 @lru_cache(maxsize=2)
@@ -66,20 +69,26 @@ def _runs(texts: pa.Array) -> list[np.ndarray]:
         return [np.zeros(0, np.int64)] * 6
     hashes = RollingHashes(data)
     at = np.arange(len(data) - GRAM + 1)
-    name = _slide_min(hashes.of(at, at + GRAM), SPAN - GRAM + 1)
+    grams = hashes.of(at, at + GRAM)
+    least = (_slide_min(grams & ~PLACE | at.astype(np.uint64), SPAN - GRAM + 1) & PLACE).astype(np.int64)
     room = np.maximum(0, np.diff(ends) - SPAN + 1)
     text = np.repeat(np.arange(len(room)), room)
     p = np.arange(len(text)) - np.repeat(np.cumsum(room) - room, room) + ends[text]
-    name = name[p]
+    least = least[p]
+    name = grams[least]
     new = np.ones(len(p), bool)
     new[1:] = (name[1:] != name[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(p))[: len(first)] - 1
     run = np.cumsum(new) - 1
-    strings = hashes.of(p, p + SPAN)
-    order = np.argsort(strings, kind="stable")
-    twice = (strings[order[1:]] == strings[order[:-1]]) & (run[order[1:]] == run[order[:-1]])
+    # A string can repeat inside a run only if the gram that names the run does.
     inner = np.zeros(len(first), bool)
+    inner[run[1:][~new[1:] & (least[1:] != least[:-1])]] = True
+    periodic = np.flatnonzero(inner[run])
+    strings, run = hashes.of(p[periodic], p[periodic] + SPAN), run[periodic]
+    order = np.lexsort((strings, run))
+    twice = (strings[order[1:]] == strings[order[:-1]]) & (run[order[1:]] == run[order[:-1]])
+    inner[:] = False
     inner[run[order[1:][twice]]] = True
     whole = hashes.of(p[first], p[last] + SPAN)
     t = text[first]
@@ -99,13 +108,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kind = texts.schema["id"].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (s for b in batches for s in text_slices(b, "text")):
+        for batch in (s for b in batches for s in text_slices(b, "text", SLICE)):
             text, *columns = _runs(batch.column("text"))
             if len(text):
                 yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(text)), *map(pa.array, columns)], ["id", "first", "last", "name", "whole", "inner"])
 
     found = texts.where("id IS NOT NULL").mapInArrow(find, f"id {kind}, first bigint, last bigint, name bigint, whole bigint, inner boolean")
     runs = materialise(found, "runs")
+    names = runs.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.max("inner").alias("inner")).where("n > 1 OR inner")
+    names = broadcast_if_small(materialise(names.select("name"), "names"), 1_000_000)
+    runs = materialise(runs.join(names, on="name"), "shared-runs")
     kinds = runs.groupBy("name", "whole").agg(F.count(F.lit(1)).alias("n"), F.max("inner").alias("inner"), F.min(F.struct("id", "first", "last")).alias("run"))
     kinds = materialise(kinds, "kinds")
     repeated = runs.join(kinds.where("n > 1").select("name", "whole"), on=["name", "whole"]).select("id", "first", "last")
@@ -113,20 +125,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     unclear = kinds.join(unclear, on="name").select("run.*").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (s for b in batches for s in text_slices(b, "text")):
+        for batch in (s for b in batches for s in text_slices(b, "text", SLICE)):
             for i, text, own in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "runs"))):
                 at = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1) for r in own]))
                 hashes = RollingHashes(np.frombuffer(text.encode(), np.uint8)).of(at, at + SPAN)
                 yield pa.RecordBatch.from_arrays([pa.array([i] * len(at), batch.column("id").type), pa.array(at), pa.array(hashes.view(np.int64))], ["id", "first", "hash"])
 
     single = materialise(texts.join(unclear, on="id").mapInArrow(strings, f"id {kind}, first bigint, hash bigint"), "strings")
-    place = F.struct("id", "first")
+    place = F.xxhash64("id", "first")
     twice = single.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("hash")
+    twice = broadcast_if_small(materialise(twice, "repeated-strings"), 1_000_000)
     edges = single.join(twice, on="hash").select("id", "first", F.col("first").alias("last"))
     spans = repeated.unionByName(edges).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (s for b in batches for s in text_slices(b, "text")):
+        for batch in (s for b in batches for s in text_slices(b, "text", SLICE)):
             rows = []
             for text, own in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
                 data = np.frombuffer((text or "").encode(), np.uint8)
