@@ -1,6 +1,6 @@
 """Approximate statistics with bounded error, for sizing and skew checks.
 
-These use Spark's sketches: HyperLogLog++ for distinct counts and the
+These use Spark's sketches: HyperLogLog for distinct counts and the
 Greenwald-Khanna summary behind ``percentile_approx``, both of which merge
 partial sketches map-side, so memory per task stays fixed however large a group.
 """
@@ -14,17 +14,20 @@ from postlens.functions import null_if_empty
 from postlens.operators.activity import posts_per_blog_counts
 from postlens.operators.words import word_counts
 
-# Relative standard deviation of the distinct-count sketch (1%).
-DISTINCT_RSD = 0.01
+# Log2 of the distinct-count sketch's registers: a standard error of about 0.8 %.
+DISTINCT_LG_K = 14
 
 # percentile_approx accuracy: the rank error is at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_likers_per_blog(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct likers per blog (0 for blogs without likes)."""
+def approx_distinct_likers_per_blog(df: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Approximate distinct likers per blog (0 for blogs without likes).
+
+    The sketch of a blog with few likers stays small.
+    """
     likers = df.select("blog_id", F.explode_outer("liker_ids").alias("liker_id"))
-    return likers.groupBy("blog_id").agg(F.approx_count_distinct("liker_id", rsd).alias("likers"))
+    return likers.groupBy("blog_id").agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("liker_id", lg_k)), F.lit(0)).alias("likers"))
 
 
 def _quantile_rows(values: DataFrame, column: str, qs: list[float], by: list[str], out: str) -> DataFrame:

@@ -102,17 +102,19 @@ def non_author_like_share_by_year(df: DataFrame) -> DataFrame:
 def non_author_like_edges(df: DataFrame) -> DataFrame:
     """Likes whose liker wrote no post: ``blog_id``, ``post_id``, ``liker_id``.
 
-    A like-level anti join; with adaptive execution a heavy liker's likes are
-    split across tasks by the skew-join handling.
+    A like-level anti join. Author ids are not made distinct first: an aggregation
+    by the join key would keep adaptive execution from splitting the likes of a
+    heavy liker across tasks.
     """
-    authors = distinct_authors(df).select(F.col("author_id").alias("liker_id"))
+    authors = df.select(F.col("author_id").alias("liker_id")).where(F.col("liker_id").isNotNull())
     return like_edges(df).join(authors, on="liker_id", how="left_anti").select("blog_id", "post_id", "liker_id")
 
 
 def blog_like_summary(df: DataFrame) -> DataFrame:
     """Per blog: posts, likes, likes by non-authors, distinct likers and the sum
     of the stated ``like_count``."""
-    per_liker = _with_authorship(_likes_per_user(df, [F.col("blog_id")]), df)
+    # Posts without likes give a NULL user, which would gather under one join key.
+    per_liker = _with_authorship(_likes_per_user(df, [F.col("blog_id")]).where(F.col("uid").isNotNull()), df)
     likes = per_liker.groupBy("blog_id").agg(
         F.coalesce(F.sum("likes"), F.lit(0)).cast("bigint").alias("likes"),
         F.coalesce(F.sum(F.when(~F.col("is_author"), F.col("likes"))), F.lit(0)).cast("bigint").alias("non_author_likes"),

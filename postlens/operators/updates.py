@@ -81,7 +81,8 @@ def received_per_batch(updates: DataFrame, posts: DataFrame) -> DataFrame:
 
     ``records`` rows, ``distinct_keys`` posts, ``new_keys`` posts absent from
     ``posts`` and ``repeats``, rows equal in all 14 post fields to a row with a
-    smaller ``update_id``. Repeats are counted without a join: each group of
+    smaller ``update_id``. Rows are compared by key and a 128-bit hash of the fields,
+    so no post body is shuffled. Repeats are counted without a join: each group of
     equal records has one first row (its least ``update_id``), found by a
     combinable ``min_by``, and a batch's repeats are its rows minus the first
     rows it holds.
@@ -94,8 +95,12 @@ def received_per_batch(updates: DataFrame, posts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_keys"),
         F.count(F.when(F.col("__known").isNull(), True)).alias("new_keys"),
     )
+    # Hashes skip NULLs, so these are hashed as flags, and arrays as text.
+    arrays = {f.name for f in updates.schema if f.dataType.typeName() == "array"}
+    fields = [F.col(c).cast("string") if c in arrays else F.col(c) for c in POST_COLUMNS] + [F.col(c).isNull() for c in POST_COLUMNS]
     firsts = (
-        updates.groupBy(*POST_COLUMNS)
+        updates.select("batch_id", "update_id", *KEY_COLUMNS, *[F.xxhash64(F.lit(seed), *fields).alias(f"__h{seed}") for seed in (1, 2)])
+        .groupBy(*KEY_COLUMNS, "__h1", "__h2")
         .agg(F.min_by("batch_id", "update_id").alias("batch_id"))
         .groupBy("batch_id")
         .agg(F.count(F.lit(1)).alias("firsts"))

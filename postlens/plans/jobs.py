@@ -267,33 +267,18 @@ def partition_ledger(current: DataFrame, planned: DataFrame, max_broadcast_rows:
     """Per batch, the partitions it touches and whether each ends up empty.
 
     ``planned`` holds the planned writes in table layout with ``batch_id``. A
-    post's previous partition is that of its previous planned write, or of its
-    row in ``current``, found for all batches at once by one semi join of the
-    planned keys with the table's key columns. Arrivals (+1) and departures (-1)
-    per (batch, partition) are accumulated over batches on top of each
-    partition's starting size, so no batch needs to scan the table again.
+    post's first write replaces every row that ``current`` has for it, so copies
+    left in two partitions by an interrupted run go too; a later write replaces
+    the one before. Arrivals (+1) and departures (-1) per (batch, partition) are
+    accumulated over batches on top of each partition's starting size, so no batch
+    needs to scan the table again.
     """
-    keys = broadcast_if_small(planned.select(*KEY_COLUMNS).distinct(), max_broadcast_rows)
-    base = current.select(
-        *KEY_COLUMNS, F.col("lang").alias("base_lang"), F.col("year").alias("base_year"), F.lit(True).alias("in_base")
-    ).join(keys, on=KEY_COLUMNS, how="left_semi")
-    by_key = Window.partitionBy(*KEY_COLUMNS).orderBy("batch_id")
-    first = F.row_number().over(by_key) == 1
-    moves = (
-        planned.select("batch_id", *KEY_COLUMNS, *PARTITION_COLUMNS)
-        .join(base, on=KEY_COLUMNS, how="left")
-        .select(
-            "batch_id",
-            *PARTITION_COLUMNS,
-            F.when(first, F.col("base_lang")).otherwise(F.lag("lang").over(by_key)).alias("old_lang"),
-            F.when(first, F.col("base_year")).otherwise(F.lag("year").over(by_key)).alias("old_year"),
-            F.when(first, F.coalesce("in_base", F.lit(False))).otherwise(F.lit(True)).alias("had_row"),
-        )
-    )
-    arrivals = moves.select("batch_id", *PARTITION_COLUMNS, F.lit(1).alias("delta"))
-    departures = moves.where("had_row").select(
-        "batch_id", F.col("old_lang").alias("lang"), F.col("old_year").alias("year"), F.lit(-1).alias("delta")
-    )
+    starts = broadcast_if_small(planned.groupBy(*KEY_COLUMNS).agg(F.min("batch_id").alias("batch_id")), max_broadcast_rows)
+    replaced = current.select(*KEY_COLUMNS, *PARTITION_COLUMNS).join(starts, on=KEY_COLUMNS)
+    before = F.lag(F.struct(*PARTITION_COLUMNS)).over(Window.partitionBy(*KEY_COLUMNS).orderBy("batch_id"))
+    moved = planned.select("batch_id", before.alias("old")).where("old IS NOT NULL").select("batch_id", "old.*")
+    arrivals = planned.select("batch_id", *PARTITION_COLUMNS, F.lit(1).alias("delta"))
+    departures = replaced.select("batch_id", *PARTITION_COLUMNS).unionByName(moved).withColumn("delta", F.lit(-1))
     deltas = arrivals.unionByName(departures).groupBy("batch_id", *PARTITION_COLUMNS).agg(F.sum("delta").alias("delta"))
     sizes = current.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("start")).select(
         F.col("lang").alias("s_lang"), F.col("year").alias("s_year"), "start"

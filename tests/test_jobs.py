@@ -76,6 +76,20 @@ def test_upsert_matches_reference_sql_and_reruns_to_the_same_table(spark, small)
     assert_rows_equal(second, first)
 
 
+def test_upsert_removes_copies_left_by_an_interrupted_run(spark, small):
+    deliveries = reports.read_table_file(spark, small, "post_updates")
+    # Made up for the test: delivered posts that also stand in other partitions,
+    # as after a stop between writing new partitions and dropping old ones.
+    moved = deliveries.select("blog_id", "post_id").distinct()
+    name = reports.load_table(spark, small)
+    stale = table.read_table(spark, name).join(moved, on=["blog_id", "post_id"], how="left_semi").select(*TABLE_COLUMNS)
+    assert stale.count() > 0
+    for year in (1901, 2012):
+        table.write_posts_table(stale.withColumn("year", F.lit(year)), name, mode="append", check_keys=False)
+    got = jobs.upsert_deliveries(spark, name, deliveries).select(*TABLE_COLUMNS)
+    assert_rows_equal(got.collect(), duck.query(small, jobs.UPSERTED_TABLE_ROWS_SQL))
+
+
 def test_replace_rows_rewrites_only_changed_partitions(spark, small):
     name = reports.load_table(spark, small)
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()[0].data_type

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from postlens.operators import approx, engagement
 from postlens.plans import reports, warehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -61,3 +62,11 @@ def test_period_filter_pushes_the_date_into_the_scan(spark, small):
     df = warehouse.posts_in_period(spark.table(name), "2012-01-01", "2012-01-31", ["en", "es"])
     plan = executed_plan(df)
     assert "PushedFilters: [IsNotNull(date_gmt), GreaterThanOrEqual(date_gmt,2012-01-01)" in plan
+
+
+def test_approximate_likers_keep_their_error_bound(spark, small):
+    posts = reports.raw_posts(spark, small)
+    exact = {r.blog_id: r.distinct_likers for r in engagement.blog_like_summary(posts).collect()}
+    got = {r.blog_id: r.likers for r in approx.approx_distinct_likers_per_blog(posts).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[b] - n) <= max(2, 0.05 * n) for b, n in exact.items())
