@@ -109,9 +109,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
     ``edges`` has ``a`` and ``b`` (direction ignored). Each round every node
     moves to the neighbour that comes first in a random order, and the edges are
-    rewritten between the nodes that remain. This removes a constant share of the
-    nodes per round whatever the shape of the graph, so the loop runs until no
-    edge is left and needs no cap. A hub is one row per task in the grouping
+    rewritten between the nodes that remain. A fresh order removes a constant share
+    of the nodes whatever the shape of the graph, so the loop runs until no edge is
+    left and needs no cap; an order serves four rounds, since nodes gathered around
+    a hub need two or three in the same one. A hub is one row per task in the grouping
     (``min_by`` combines before the shuffle); the tables of moves are written out
     first, so that the joins read both sides afresh and adaptive execution can
     split a hub's edges, or broadcast the moves when they are small.
@@ -120,7 +121,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     current = materialise(edges.where(F.col("a") != F.col("b")).select(*pair).distinct(), "edges")
     moves: list[DataFrame] = []
     while not current.isEmpty():
-        rank = F.xxhash64(F.lit(len(moves)), F.col("v"))
+        rank = F.xxhash64(F.lit(len(moves) // 4), F.col("v"))
         ends = current.select(F.explode(F.array(
             F.struct(F.col("a").alias("u"), F.col("b").alias("v")), F.struct(F.col("b").alias("u"), F.col("a").alias("v")),
             F.struct(F.col("a").alias("u"), F.col("a").alias("v")), F.struct(F.col("b").alias("u"), F.col("b").alias("v")),
