@@ -8,6 +8,9 @@ figures.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -174,19 +177,19 @@ def _partition_filter(parts: list) -> F.Column:
 
 
 def _sql_value(v) -> str:
-    return "NULL" if v is None else str(int(v)) if isinstance(v, int) else "'" + str(v).replace("'", "''") + "'"
+    return "NULL" if v is None else str(v) if isinstance(v, int) else "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def replace_rows(spark: SparkSession, table_name: str, new_rows: DataFrame, broadcast_keys: bool | None = None) -> int:
+def replace_rows(
+    spark: SparkSession, table_name: str, new_rows: DataFrame, broadcast_keys: bool | None = None, made: dict | None = None
+) -> int:
     """Replace table rows by key with ``new_rows`` (table layout), rewriting only
     the partitions that change; returns how many partitions were rewritten.
 
     A row whose ``lang`` or ``year`` changed leaves its old partition. One scan
     of the table's key and partition columns finds, per partition, its rows,
-    the rows being replaced and the rows arriving. The rewrite uses dynamic
-    partition overwrite: new files are staged and swap in
-    at commit, so a retried task still reads the old partition files. A
-    partition left with no rows is dropped from the table. The new keys are
+    the rows being replaced and the rows arriving. :func:`switch_partitions`
+    writes the new partitions, with ``made``, and drops those left without rows. The new keys are
     broadcast when ``broadcast_keys`` is true, or, by default, when a bounded
     count shows they are few enough.
     """
@@ -218,27 +221,39 @@ def replace_rows(spark: SparkSession, table_name: str, new_rows: DataFrame, broa
     content = in_parts.join(new_keys, on=KEY_COLUMNS, how="left_anti").select(*TABLE_COLUMNS).unionByName(
         new_rows.select(*TABLE_COLUMNS)
     )
-    overwrite_partitions(spark, table_name, content, emptied)
+    switch_partitions(spark, table_name, content, emptied, {} if made is None else made)
     return len(parts)
 
 
-def overwrite_partitions(spark: SparkSession, table_name: str, content: DataFrame, emptied: list) -> None:
-    """Replace the partitions present in ``content`` (dynamic overwrite) and drop
-    the ``emptied`` (lang, year) partitions, leaving all others untouched."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        table.clustered_for_write(content.select(*TABLE_COLUMNS)).write.insertInto(table_name, overwrite=True)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-    for lang, year in emptied:
-        spark.sql(
-            f"ALTER TABLE {table_name} DROP IF EXISTS PARTITION (lang = {_sql_value(lang)}, year = {_sql_value(year)})"
-        )
+def switch_partitions(spark: SparkSession, table_name: str, content: DataFrame, emptied: list, made: dict) -> None:
+    """Replace the partitions present in ``content`` and drop the ``emptied``
+    (lang, year) partitions, leaving all others untouched.
+
+    New files go to a new folder under ``_merged`` in the table's own. Once all are
+    written, the table's partitions are pointed there one by one, so a stop at any
+    moment leaves each partition whole, old or new. ``made`` holds the folders that
+    this run wrote by partition; those that are replaced are deleted last. Files
+    from before the run stay for the table's owner to remove.
+    """
+    rows = content.select(*TABLE_COLUMNS)
+    root = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name}").where("col_name = 'Location'").collect()[0]["data_type"]
+    path = f"{root}/_merged/{uuid.uuid4().hex}"
+    table.clustered_for_write(rows).write.partitionBy(*PARTITION_COLUMNS).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path).groupBy(*PARTITION_COLUMNS).agg(F.min("_metadata.file_path").alias("file")).collect()
+    folders = {(r["lang"], r["year"]): unquote(r["file"].rpartition("/")[0]) for r in written}
+    spec = lambda part: f"PARTITION (lang = {_sql_value(part[0])}, year = {_sql_value(part[1])})"
+    if folders:
+        new = " ".join(f"{spec(part)} LOCATION {_sql_value(folder)}" for part, folder in folders.items())
+        spark.sql(f"ALTER TABLE {table_name} ADD IF NOT EXISTS {new}")
+    for part, folder in folders.items():
+        spark.sql(f"ALTER TABLE {table_name} {spec(part)} SET LOCATION {_sql_value(folder)}")
+    for part in emptied:
+        spark.sql(f"ALTER TABLE {table_name} DROP IF EXISTS {spec(part)}")
+    for part in [*folders, *emptied]:
+        if part in made:
+            old = spark._jvm.org.apache.hadoop.fs.Path(made.pop(part))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+    made.update(folders)
 
 
 def delivery_plan(deliveries: DataFrame) -> DataFrame:
@@ -310,6 +325,7 @@ def upsert_deliveries(spark: SparkSession, table_name: str, deliveries: DataFram
     ledger = partition_ledger(table.read_table(spark, table_name), planned, max_broadcast_rows).collect()
     counts = {r["batch_id"]: r["n"] for r in planned.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     touched: dict = {}
+    made: dict = {}
     for r in ledger:
         touched.setdefault(r["batch_id"], []).append(r)
     for batch_id in sorted(touched):
@@ -320,7 +336,7 @@ def upsert_deliveries(spark: SparkSession, table_name: str, deliveries: DataFram
         if counts.get(batch_id, 0) <= max_broadcast_rows:
             new_keys = F.broadcast(new_keys)
         kept = table.read_table(spark, table_name).where(_partition_filter(parts)).join(new_keys, on=KEY_COLUMNS, how="left_anti")
-        overwrite_partitions(spark, table_name, kept.unionByName(new_rows), emptied)
+        switch_partitions(spark, table_name, kept.unionByName(new_rows), emptied, made)
     return table.read_table(spark, table_name)
 
 

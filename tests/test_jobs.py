@@ -90,6 +90,33 @@ def test_upsert_removes_copies_left_by_an_interrupted_run(spark, small):
     assert_rows_equal(got.collect(), duck.query(small, jobs.UPSERTED_TABLE_ROWS_SQL))
 
 
+@pytest.mark.parametrize("stop_at", ["ADD IF NOT EXISTS", "SET LOCATION", "DROP IF EXISTS"])
+def test_a_stopped_switch_loses_no_post_and_can_be_repeated(spark, small, monkeypatch, stop_at):
+    name = reports.load_table(spark, small)
+    keys = ["blog_id", "post_id"]
+    before = {tuple(r) for r in table.read_table(spark, name).select(*keys).collect()}
+    lang, year = table.read_table(spark, name).where("lang IS NOT NULL AND year IS NOT NULL").select("lang", "year").first()
+    # Made up for the test: a whole partition's posts move to a language that needs escaping.
+    moved = table.read_table(spark, name).where((F.col("lang") == lang) & (F.col("year") == year)).withColumn("lang", F.lit("a/b'c\\d %"))
+    moved = moved.select(*TABLE_COLUMNS).checkpoint()
+    plain = type(spark).sql
+
+    def stopping(self, query, *args, **kwargs):
+        if stop_at in query:
+            raise KeyboardInterrupt
+        return plain(self, query, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "sql", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.replace_rows(spark, name, moved)
+    assert {tuple(r) for r in table.read_table(spark, name).select(*keys).collect()} == before
+    jobs.replace_rows(spark, name, moved)
+    after = table.read_table(spark, name)
+    assert after.count() == len(before) and {tuple(r) for r in after.select(*keys).collect()} == before
+    assert after.where(F.col("lang") == "a/b'c\\d %").count() == moved.count()
+
+
 def test_replace_rows_rewrites_only_changed_partitions(spark, small):
     name = reports.load_table(spark, small)
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()[0].data_type
