@@ -5,7 +5,11 @@ probability from its words; a document's is the noisy-or over its sentences: it
 toxic unless every sentence is harmless. Fitting that to document labels teaches
 the sentence scores, which then point out the sentences at fault.
 
-The model is one weight per hashed word and per hashed word beginning. It is fitted
+A long text must not become toxic by its length. So sentences without any word or
+word beginning known from training take no part, and in scoring the log-odds of
+faint sentences fall faster than in fitting: thousands of them add up to nothing.
+
+The model is one weight per known word and per known word beginning. It is fitted
 in one task on a bounded sample of the labelled rows; scoring covers every text.
 """
 
@@ -23,32 +27,36 @@ from pyspark.sql import functions as F
 from postlens.llm.words import text_slices, word_codes, word_hashes
 
 TRAINING_ROWS = 5000  # documents that the model is fitted on, about
-FEATURES = 1 << 18
 BEGINNING = 5  # letters of a word that count as its beginning
 LEAST_DOCS = 4  # a feature seen in fewer training documents has no weight
 STEPS = 100
 RATE = 0.1
 DECAY = 5e-3  # pull of unneeded weights to zero, over the root of the number of documents
-PRIOR = -6.0  # log-odds of a sentence without any known word
+PRIOR = -6.0  # log-odds that a sentence starts from before its words are weighed
+FAINT, STEEPER = -1.0, 3.0  # log-odds below the first count as so many times further below
+MODEL = np.dtype([("feature", "<u8"), ("weight", "<f4")])  # by feature; the first, 0, has the bias
 
 
 def _features(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Per distinct piece its two features (0: none) and whether a sentence ends there."""
     bare = pc.utf8_trim(pc.utf8_lower(distinct), ".,;:!?\"'()[]{}<>*-_\n")
     h = np.stack([word_hashes(bare), word_hashes(pc.utf8_slice_codeunits(bare, 0, BEGINNING)) * np.uint64(31)], axis=1)
-    h = (h % np.uint64(FEATURES - 1)).astype(np.int64) + 1
     h[pc.equal(bare, "").to_numpy(zero_copy_only=False)] = 0
     return h, pc.match_substring_regex(distinct, "[.!?\\n]").to_numpy(zero_copy_only=False)
 
 
-def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sentences(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(text_of_sentence, sentence_of_word, features_of_word)`` for a batch of texts.
 
-    A word that repeats within a sentence counts once there.
+    A word that repeats within a sentence counts once there. With ``known``, sorted
+    features that begin with 0, features are given as places in it, others as 0.
     """
     marked = pc.replace_substring(pc.fill_null(texts, ""), "\n", " . ")
     starts, codes, distinct = word_codes(marked)
     features, ends = _features(distinct)
+    if known is not None:
+        place = np.searchsorted(known, features, "right") - 1
+        features = np.where(known[place] == features, place, 0)
     text = np.repeat(np.arange(len(texts)), np.diff(starts))
     new = np.ones(len(codes), bool)
     new[1:] = ends[codes[:-1]] | (text[1:] != text[:-1])
@@ -66,40 +74,43 @@ def _noisy_or(logit: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
 
 
 def fit(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """Weights of the features; index 0 holds the bias."""
-    parts = [(0, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 2), np.int64))]
+    """The model (``MODEL``) of labelled texts."""
+    parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 2), np.uint64))]
     at_text = at_sentence = 0
     for s in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
         text, sentence, features = sentences(s.column("text"))
-        parts.append((0, text + at_text, sentence + at_sentence, features))
+        parts.append((text + at_text, sentence + at_sentence, features))
         at_text, at_sentence = at_text + s.num_rows, at_sentence + len(text)
-    _, text, sentence, features = (np.concatenate(x) if np.ndim(x[0]) else x for x in zip(*parts))
-    weights = np.zeros(FEATURES)
+    text, sentence, features = (np.concatenate(x) for x in zip(*parts))
+    distinct, feature = np.unique(features.ravel(), return_inverse=True)
+    word = np.repeat(sentence, 2)
+    n = max(1, len(distinct))
+    known = np.bincount(np.unique(text[word] * n + feature) % n, minlength=len(distinct)) >= LEAST_DOCS
+    known &= distinct > 0
+    feature = np.where(known, np.cumsum(known), 0)[feature]
+    word, feature = word[feature > 0], feature[feature > 0]
+    there, word = np.unique(word, return_inverse=True)
+    text = text[there]
+    model = np.zeros(known.sum() + 1, MODEL)
+    model["feature"][1:] = distinct[known]
+    weights, mean, spread = np.zeros((3, len(model)))
     weights[0] = PRIOR
-    if not len(text):
-        return weights
-    pairs = np.unique(np.stack([np.repeat(text[sentence], 2), features.ravel()], axis=1), axis=0)
-    known = np.bincount(pairs[:, 1], minlength=FEATURES) >= LEAST_DOCS
-    known[0] = False
-    word, feature = np.repeat(sentence, 2), features.ravel()
-    keep = known[feature]
-    word, feature = word[keep], feature[keep]
-    decay = DECAY / np.sqrt(len(labels))
-    mean, spread = np.zeros(FEATURES), np.zeros(FEATURES)
-    for step in range(1, STEPS + 1):
+    decay = DECAY / np.sqrt(max(1, len(labels)))
+    for step in range(1, STEPS + 1 if len(text) else 1):
         logit = weights[0] + np.bincount(word, weights=weights[feature], minlength=len(text))
         clean = _noisy_or(logit, text, len(labels))
         toxic = -np.expm1(np.minimum(clean, -1e-9))
         pull = np.where(labels > 0, np.exp(clean) / toxic, -1.0)
         slope = pull[text] * _chance(logit) / len(labels)
-        gradient = np.bincount(feature, weights=slope[word], minlength=FEATURES) - decay * np.sign(weights)
+        gradient = np.bincount(feature, weights=slope[word], minlength=len(model)) - decay * np.sign(weights)
         gradient[0] = slope.sum()
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
         move = RATE * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-7)
         move[0] *= 0.1
-        weights += np.where(known | (np.arange(FEATURES) == 0), move, 0)
-    return weights
+        weights += move
+    model["weight"] = weights
+    return model
 
 
 def train(examples: DataFrame, text_col: str = "text", label_col: str = "toxic", rows: int = TRAINING_ROWS) -> np.ndarray:
@@ -116,15 +127,19 @@ def train(examples: DataFrame, text_col: str = "text", label_col: str = "toxic",
         table = pa.Table.from_batches(list(batches), pa.schema([("text", pa.string()), ("label", pa.int32())])).combine_chunks()
         texts = pa.concat_arrays(table["text"].chunks) if table.num_rows else pa.array([], pa.string())
         found = fit(texts, table["label"].to_numpy())
-        yield pa.RecordBatch.from_arrays([pa.array([found.astype("<f4").tobytes()])], ["weights"])
+        yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()])], ["weights"])
 
-    return np.frombuffer(sample.repartition(1).mapInArrow(one_fit, "weights binary").first()[0], "<f4")
+    return np.frombuffer(sample.repartition(1).mapInArrow(one_fit, "weights binary").first()[0], MODEL)
 
 
-def _document_scores(texts: pa.Array, w: np.ndarray, bias: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _document_scores(texts: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Scores of a batch of texts, and the text and log-odds of each sentence."""
-    text, sentence, features = sentences(texts)
+    text, sentence, features = sentences(texts, np.ascontiguousarray(model["feature"]))
+    w = model["weight"].astype(float)
+    bias, w[0] = w[0], 0.0
     logit = bias + np.bincount(sentence, weights=w[features].sum(axis=1), minlength=len(text))
+    logit = np.where(logit < FAINT, FAINT + STEEPER * (logit - FAINT), logit)
+    logit[np.bincount(sentence, weights=features.any(axis=1), minlength=len(text)) == 0] = -np.inf
     return np.clip(-np.expm1(_noisy_or(logit, text, len(texts))), 0, 1), text, logit
 
 
@@ -133,14 +148,12 @@ def keep_below(docs: DataFrame, weights: np.ndarray, limit: float, text_col: str
 
     Rows are filtered where they lie, so nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(np.asarray(weights, np.float32))
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
-        w = shared.value.astype(float)
-        bias, w[0] = w[0], 0.0
         column = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-        return pd.Series(np.concatenate([np.zeros(0), *(_document_scores(s.column("text"), w, bias)[0] for s in text_slices(column, "text"))]))
+        return pd.Series(np.concatenate([np.zeros(0), *(_document_scores(s.column("text"), shared.value)[0] for s in text_slices(column, "text"))]))
 
     return docs.where(scores(F.col(text_col)) < limit)
 
@@ -153,13 +166,11 @@ def score(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col
     """
     kind = docs.schema[id_col].dataType.simpleString()
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast(np.asarray(weights, np.float32))
+    shared = context.broadcast(weights)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        w = shared.value.astype(float)
-        bias, w[0] = w[0], 0.0
         for batch in (s for b in batches for s in text_slices(b, "text")):
-            total, text, logit = _document_scores(batch.column("text"), w, bias)
+            total, text, logit = _document_scores(batch.column("text"), shared.value)
             n = batch.num_rows
             order = np.lexsort((np.arange(len(text)), -logit, text))
             there, first = np.unique(text[order], return_index=True)
