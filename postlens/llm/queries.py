@@ -57,7 +57,7 @@ def token_files_read_back(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Paragraphs that repeat an earlier one exactly or nearly, with the one that stays."""
+    """Paragraphs and passages that repeat an earlier one, with the one that stays."""
     found = paragraph_dedup.repeated_paragraphs(_table(spark, base_dir, "documents"))
     return found.withColumnsRenamed({"id": "doc_id", "keep_id": "keep_doc_id"})
 
