@@ -113,15 +113,24 @@ def fit(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     return model
 
 
-def train(examples: DataFrame, text_col: str = "text", label_col: str = "toxic", rows: int = TRAINING_ROWS) -> np.ndarray:
-    """Fit on about ``rows`` of the labelled ``examples``, drawn by a hash of the text.
+def training_sample(examples: DataFrame, text_col: str, label_col: str, rows: int) -> DataFrame:
+    """About ``rows`` of the different pairs of ``text`` and ``label``, drawn by a hash of the text.
 
-    Rows with a NULL label are left out. Without examples every score is low.
+    Copies count once, so a text that is repeated very often cannot fill the sample.
     """
     labelled = examples.where(F.col(label_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
     share = min(1.0, rows / max(1, labelled.count()))
     place = F.pmod(F.xxhash64(F.lit(5), "text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.where(place < share)
+    drawn = labelled.where(place < share).distinct().count()  # with copies, fewer than wanted
+    return labelled.where(place < min(1.0, rows * share / max(1, drawn))).distinct()
+
+
+def train(examples: DataFrame, text_col: str = "text", label_col: str = "toxic", rows: int = TRAINING_ROWS) -> np.ndarray:
+    """Fit on about ``rows`` different ones of the labelled ``examples``.
+
+    Rows with a NULL label are left out. Without examples every score is low.
+    """
+    sample = training_sample(examples, text_col, label_col, rows)
 
     def one_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches), pa.schema([("text", pa.string()), ("label", pa.int32())])).combine_chunks()
