@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import chat, exact_dedup, mixing, packing, paragraph_dedup, repeated_spans, shingle_join, token_files, toxicity, vector_join
+from postlens.llm import (
+    alignment, chat, decontamination, exact_dedup, mixing, packing, paragraph_dedup, repeated_spans, shingle_join, token_files, toxicity, vector_join
+)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -76,3 +78,19 @@ def formatted_chats(spark: SparkSession, base_dir: str) -> DataFrame:
 def without_repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without byte strings of 400 that occur elsewhere."""
     return repeated_spans.remove_repeats(_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id").drop("kept")
+
+
+def benchmark_text_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document repeat benchmark items, and which items."""
+    found = decontamination.find_benchmark_text(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    found = alignment.align(_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return found.withColumn("groups_sha256", digest).drop("groups")
