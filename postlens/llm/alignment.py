@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from postlens.llm.words import text_slices
 from postlens.plans.workspace import materialise
 
-SLICE = 6_000_000  # bytes of text aligned at a time
+SLICE = 3_000_000  # bytes of text aligned at a time
 RUN = 1000  # pieces encoded as one text
 FREQUENT = 200_000  # most pairs that count as frequent: the broadcast's bound
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""  # how byte-level files cut text into words
@@ -192,12 +192,13 @@ def _align_texts(known: TwoVocabularies, texts: pa.Array) -> list[pa.Array]:
     return [pa.array(total(n_a)), pa.array(total(n_b)), pa.array(total(groups)), linked, text]
 
 
-def align(docs: DataFrame, a_path: str | None = None, b_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def align(docs: DataFrame, a_path: str | None = None, b_path: str | None = None, id_col: str = "doc_id", text_col: str = "text", digest: bool = False) -> DataFrame:
     """Per row of ``docs``: ``id``, ``n_a`` and ``n_b`` tokens, ``n_groups``, ``n_links``,
     ``n_best``, ``count_sum`` and ``groups``.
 
     Byte offsets where tokens of both vocabularies end cut them into groups, written as
-    ``a1,a2|b1;a3|b2`` by ids. Two tokens that end together are linked. An id pair's
+    ``a1,a2|b1;a3|b2`` by ids; with ``digest`` only the SHA-256 of that text is kept, which
+    moves far less data. Two tokens that end together are linked. An id pair's
     count is the number of links between its ids in all texts; ``count_sum`` adds it
     up over a text's links, and ``n_best`` counts the links whose pair no other pair
     of the same B id exceeds.
@@ -219,7 +220,10 @@ def align(docs: DataFrame, a_path: str | None = None, b_path: str | None = None,
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = texts.mapInArrow(aligned, f"id {kind}, n_a bigint, n_b bigint, n_groups bigint, pairs array<bigint>, groups string")
-    found = materialise(found.withColumn("row", F.monotonically_increasing_id()), "aligned")
+    if digest:
+        found = found.withColumn("groups", F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise(""))
+    found = found.withColumn("row", F.monotonically_increasing_id()).withColumn("n_links", F.size("pairs").cast("bigint"))
+    found = materialise(found, "aligned")
 
     pairs = materialise(found.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("count")), "pair-counts")
     b_id = F.col("pair").bitwiseAND(0xFFFFFFFF)
@@ -232,4 +236,4 @@ def align(docs: DataFrame, a_path: str | None = None, b_path: str | None = None,
     columns = ["row", "count", "best"]
     sums = each.where("count IS NOT NULL").select(*columns).unionByName(rare.select(*columns)).groupBy("row").agg(F.sum("best").alias("n_best"), F.sum("count").alias("count_sum"))
     none = lambda c: F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
-    return found.join(sums, on="row", how="left").select("id", "n_a", "n_b", "n_groups", F.size("pairs").cast("bigint").alias("n_links"), none("n_best"), none("count_sum"), "groups")
+    return found.drop("pairs").join(sums, on="row", how="left").select("id", "n_a", "n_b", "n_groups", "n_links", none("n_best"), none("count_sum"), "groups")

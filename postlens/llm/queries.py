@@ -91,6 +91,4 @@ def benchmark_text_in_documents(spark: SparkSession, base_dir: str) -> DataFrame
 
 def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document."""
-    found = alignment.align(_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")
-    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
-    return found.withColumn("groups_sha256", digest).drop("groups")
+    return alignment.align(_table(spark, base_dir, "documents"), digest=True).withColumnsRenamed({"id": "doc_id", "groups": "groups_sha256"})
