@@ -37,7 +37,7 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that are not held out."""
-    docs = _table(spark, base_dir, "documents")
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     labels = _table(spark, base_dir, "labels").select(F.col("doc_id").alias("labelled_id"), "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     examples = docs.where(~held_out).join(labels, on=F.col("doc_id") == F.col("labelled_id")).select("text", "toxic")

@@ -29,6 +29,7 @@ from postlens.llm.words import text_slices, word_codes, word_hashes
 TRAINING_ROWS = 5000  # documents that the model is fitted on, about
 BEGINNING = 5  # letters of a word that count as its beginning
 LEAST_DOCS = 4  # a feature seen in fewer training documents has no weight
+SLICE = 3_000_000  # bytes of text worked on at a time
 STEPS = 100
 RATE = 0.1
 DECAY = 5e-3  # pull of unneeded weights to zero, over the root of the number of documents
@@ -77,12 +78,14 @@ def fit(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """The model (``MODEL``) of labelled texts."""
     parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 2), np.uint64))]
     at_text = at_sentence = 0
-    for s in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+    for s in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE):
         text, sentence, features = sentences(s.column("text"))
         parts.append((text + at_text, sentence + at_sentence, features))
         at_text, at_sentence = at_text + s.num_rows, at_sentence + len(text)
     text, sentence, features = (np.concatenate(x) for x in zip(*parts))
+    parts.clear()
     distinct, feature = np.unique(features.ravel(), return_inverse=True)
+    del features
     word = np.repeat(sentence, 2)
     n = max(1, len(distinct))
     known = np.bincount(np.unique(text[word] * n + feature) % n, minlength=len(distinct)) >= LEAST_DOCS
@@ -138,7 +141,8 @@ def train(examples: DataFrame, text_col: str = "text", label_col: str = "toxic",
         found = fit(texts, table["label"].to_numpy())
         yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()])], ["weights"])
 
-    return np.frombuffer(sample.repartition(1).mapInArrow(one_fit, "weights binary").first()[0], MODEL)
+    fitted = sample.repartition(1).mapInArrow(one_fit, "weights binary").first()
+    return np.frombuffer(fitted[0], MODEL) if fitted else np.array([(0, PRIOR)], MODEL)  # no rows, no task
 
 
 def _document_scores(texts: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,7 +166,7 @@ def keep_below(docs: DataFrame, weights: np.ndarray, limit: float, text_col: str
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
         column = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-        return pd.Series(np.concatenate([np.zeros(0), *(_document_scores(s.column("text"), shared.value)[0] for s in text_slices(column, "text"))]))
+        return pd.Series(np.concatenate([np.zeros(0), *(_document_scores(s.column("text"), shared.value)[0] for s in text_slices(column, "text", SLICE))]))
 
     return docs.where(scores(F.col(text_col)) < limit)
 
@@ -178,7 +182,7 @@ def score(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col
     shared = context.broadcast(weights)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (s for b in batches for s in text_slices(b, "text")):
+        for batch in (s for b in batches for s in text_slices(b, "text", SLICE)):
             total, text, logit = _document_scores(batch.column("text"), shared.value)
             n = batch.num_rows
             order = np.lexsort((np.arange(len(text)), -logit, text))
