@@ -9,10 +9,12 @@ figures.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.operators import activity, engagement, sampling, words
@@ -20,6 +22,7 @@ from postlens.operators.joins import broadcast_if_small
 from postlens.operators.keys import assert_unique_keys
 from postlens.operators.prepare import clean_posts
 from postlens.plans import warehouse
+from postlens.plans.workspace import fresh_path
 from postlens.sources import jsonl, table, text
 from postlens.sources.schema import KEY_COLUMNS, PARTITION_COLUMNS, POST_COLUMNS, TABLE_COLUMNS
 
@@ -145,9 +148,11 @@ def sample_records(
     sample can be loaded like the full export. Lines that are not JSON objects
     are left out. ``method`` is ``exact`` (the ``n`` smallest seeded hashes of
     the key) or ``bernoulli`` (each record kept with probability ``n/N``).
-    The sample goes to a new folder. Returns the written sample read back.
+    The sample goes to a new folder. Returns the written sample read back; without
+    records it is empty.
     """
     records = jsonl.read_json_objects(spark, in_path, line_col="__line")
+    records = records.withColumns({k: F.lit(None).cast("bigint") for k in keys if k not in records.columns})  # no record has them
     if method == "exact":
         sample = sampling.sample_exact(records, n, seed, keys)
     elif method == "bernoulli":
@@ -155,7 +160,7 @@ def sample_records(
     else:
         raise ValueError(f"method must be 'exact' or 'bernoulli', not {method!r}")
     sample.select("__line").write.text(out_path)
-    return jsonl.read_json_records(spark, out_path)
+    return spark.read.schema(records.drop("__line").schema).options(**jsonl.JSON_OPTIONS).json(out_path)
 
 
 def count_words(spark: SparkSession, path: str, threshold: int = 1) -> DataFrame:
@@ -168,15 +173,16 @@ def count_words(spark: SparkSession, path: str, threshold: int = 1) -> DataFrame
 # Merging deliveries -------------------------------------------------------
 
 
-def _partition_filter(parts: list) -> F.Column:
-    """A predicate selecting the given (lang, year) partitions, NULL-safe."""
+def partition_filter(parts: list, by: list[str] = PARTITION_COLUMNS) -> Column:
+    """A predicate selecting the given partitions by their values of ``by``, NULL-safe."""
     cond = F.lit(False)
-    for lang, year in parts:
-        cond = cond | (F.col("lang").eqNullSafe(F.lit(lang)) & F.col("year").eqNullSafe(F.lit(year)))
+    for part in parts:
+        same = [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(by, part)]
+        cond = cond | reduce(Column.__and__, same)
     return cond
 
 
-def _sql_value(v) -> str:
+def sql_value(v) -> str:
     return "NULL" if v is None else str(v) if isinstance(v, int) else "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -217,7 +223,7 @@ def replace_rows(
         return 0
     parts = [(r["lang"], r["year"]) for r in per_part]
     emptied = [(r["lang"], r["year"]) for r in per_part if r["added"] == 0 and r["rows"] == r["replaced"]]
-    in_parts = current.where(_partition_filter(parts))
+    in_parts = current.where(partition_filter(parts))
     content = in_parts.join(new_keys, on=KEY_COLUMNS, how="left_anti").select(*TABLE_COLUMNS).unionByName(
         new_rows.select(*TABLE_COLUMNS)
     )
@@ -225,37 +231,93 @@ def replace_rows(
     return len(parts)
 
 
-def switch_partitions(spark: SparkSession, table_name: str, content: DataFrame, emptied: list, made: dict) -> None:
-    """Replace the partitions present in ``content`` and drop the ``emptied``
-    (lang, year) partitions, leaving all others untouched.
+def table_folder(spark: SparkSession, table_name: str) -> str:
+    """The folder that holds a table's files."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table_name}").where("col_name = 'Location'").collect()[0]["data_type"]
+
+
+def partition_folders(rows: DataFrame, by: list[str]) -> dict[tuple, str]:
+    """The folder of each partition that has rows, by its values of ``by``."""
+    found = rows.groupBy(*by).agg(F.min("_metadata.file_path").alias("file")).collect()
+    return {tuple(r[c] for c in by): unquote(r["file"].rpartition("/")[0]) for r in found}
+
+
+def partition_spec(part: tuple, by: list[str]) -> str:
+    return "PARTITION (" + ", ".join(f"{c} = {sql_value(v)}" for c, v in zip(by, part)) + ")"
+
+
+def delete_made(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has written."""
+    old = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+
+
+def switch_partitions(
+    spark: SparkSession,
+    table_name: str,
+    content: DataFrame,
+    emptied: list,
+    made: dict,
+    by: list[str] = PARTITION_COLUMNS,
+    layout: Callable[[DataFrame], DataFrame] = table.clustered_for_write,
+) -> None:
+    """Replace the partitions present in ``content`` and drop the ``emptied`` ones,
+    leaving all others untouched. ``by`` names the partition columns.
 
     New files go to a new folder under ``_merged`` in the table's own. Once all are
     written, the table's partitions are pointed there one by one, so a stop at any
     moment leaves each partition whole, old or new. ``made`` holds the folders that
-    this run wrote by partition; those that are replaced are deleted last. Files
-    from before the run stay for the table's owner to remove.
+    this run wrote by partition; those that are replaced are deleted last.
+    :func:`bring_home` moves the partitions back to their own folders.
     """
-    rows = content.select(*TABLE_COLUMNS)
-    root = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name}").where("col_name = 'Location'").collect()[0]["data_type"]
-    path = f"{root}/_merged/{uuid.uuid4().hex}"
-    table.clustered_for_write(rows).write.partitionBy(*PARTITION_COLUMNS).parquet(path)
-    written = spark.read.schema(rows.schema).parquet(path).groupBy(*PARTITION_COLUMNS).agg(F.min("_metadata.file_path").alias("file")).collect()
-    folders = {(r["lang"], r["year"]): unquote(r["file"].rpartition("/")[0]) for r in written}
-    spec = lambda part: f"PARTITION (lang = {_sql_value(part[0])}, year = {_sql_value(part[1])})"
+    rows = content.select(*spark.table(table_name).columns)
+    path = f"{table_folder(spark, table_name)}/_merged/{uuid.uuid4().hex}"
+    layout(rows).write.partitionBy(*by).parquet(path)
+    folders = partition_folders(spark.read.schema(rows.schema).parquet(path), by)
     if folders:
-        new = " ".join(f"{spec(part)} LOCATION {_sql_value(folder)}" for part, folder in folders.items())
+        new = " ".join(f"{partition_spec(part, by)} LOCATION {sql_value(folder)}" for part, folder in folders.items())
         spark.sql(f"ALTER TABLE {table_name} ADD IF NOT EXISTS {new}")
     for part, folder in folders.items():
-        spark.sql(f"ALTER TABLE {table_name} {spec(part)} SET LOCATION {_sql_value(folder)}")
+        spark.sql(f"ALTER TABLE {table_name} {partition_spec(part, by)} SET LOCATION {sql_value(folder)}")
     for part in emptied:
-        spark.sql(f"ALTER TABLE {table_name} DROP IF EXISTS {spec(part)}")
+        spark.sql(f"ALTER TABLE {table_name} DROP IF EXISTS {partition_spec(part, by)}")
     for part in [*folders, *emptied]:
         if part in made:
-            old = spark._jvm.org.apache.hadoop.fs.Path(made.pop(part))
-            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+            delete_made(spark, made.pop(part))
     made.update(folders)
 
 
+def bring_home(spark: SparkSession, table_name: str, made: dict, by: list[str] = PARTITION_COLUMNS, layout: Callable[[DataFrame], DataFrame] = table.clustered_for_write) -> int:
+    """Store partitions that lie under ``_merged`` in their own folders again, replacing
+    the files there; returns how many.
+
+    Until a partition's own folder is complete, the table reads the copy aside. What
+    this run wrote there (``made``) is deleted at the end.
+    """
+    root = table_folder(spark, table_name)
+    current = table.read_table(spark, table_name)
+    away = {part: folder for part, folder in partition_folders(current, by).items() if "/_merged/" in folder}
+    if away:
+        rows = current.where(partition_filter(list(away), by))
+        layout(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(root)
+        spark.catalog.refreshTable(table_name)
+        stored = spark.read.schema(current.schema).parquet(root).where(partition_filter(list(away), by))
+        for part, folder in partition_folders(stored, by).items():
+            spark.sql(f"ALTER TABLE {table_name} {partition_spec(part, by)} SET LOCATION {sql_value(folder)}")
+    for folder in made.values():
+        delete_made(spark, folder)
+    made.clear()
+    return len(away)
+
+
+def empty_folders(spark: SparkSession, table_name: str, folders: list[str], by: list[str] = PARTITION_COLUMNS) -> None:
+    """Write no rows over the files of partitions that have none left, so that nobody who
+    reads the table's folder by path meets old posts."""
+    for folder in folders:
+        spark.createDataFrame([], spark.table(table_name).drop(*by).schema).write.mode("overwrite").parquet(folder)
+    spark.catalog.refreshTable(table_name)
+
+
 def delivery_plan(deliveries: DataFrame) -> DataFrame:
     """For each post and batch, the version that batch must write, if any.
 
@@ -309,6 +371,13 @@ def partition_ledger(current: DataFrame, planned: DataFrame, max_broadcast_rows:
     )
 
 
+def by_batch(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` stored by ``batch_id``, so that reading one batch reads nothing else."""
+    path = fresh_path(rows.sparkSession, name)
+    rows.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def upsert_deliveries(spark: SparkSession, table_name: str, deliveries: DataFrame, max_broadcast_rows: int = 10_000_000) -> DataFrame:
     """Merge delivered post versions into the table, batch by batch in
     ``batch_id`` order; returns the table.
@@ -316,12 +385,14 @@ def upsert_deliveries(spark: SparkSession, table_name: str, deliveries: DataFram
     For each post the version with the greatest ``received_at`` (ties: greatest
     ``update_id``) wins, even when it arrived in an earlier batch than a record
     carrying an older time. Posts only in the table keep their row; new posts
-    are added. The plan of writes (checkpointed to the shared checkpoint folder)
-    and the partition ledger are computed once; each batch then reads and
-    rewrites only the partitions it changes, in one job.
+    are added. The plan of writes (stored by batch in the shared checkpoint folder)
+    and the partition ledger are computed once; each batch then reads its own writes
+    and rewrites only the partitions it changes, in one job. In the end every
+    partition lies in its own folder again, without files from before.
     """
     cleaned = clean_posts(delivery_plan(deliveries), check_keys=False)
-    planned = table.to_table_rows(cleaned, extra=("batch_id",)).checkpoint(eager=True)
+    planned = by_batch(table.to_table_rows(cleaned, extra=("batch_id",)), "planned-writes")
+    stored = partition_folders(table.read_table(spark, table_name), PARTITION_COLUMNS)
     ledger = partition_ledger(table.read_table(spark, table_name), planned, max_broadcast_rows).collect()
     counts = {r["batch_id"]: r["n"] for r in planned.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     touched: dict = {}
@@ -335,8 +406,11 @@ def upsert_deliveries(spark: SparkSession, table_name: str, deliveries: DataFram
         new_keys = new_rows.select(*KEY_COLUMNS)
         if counts.get(batch_id, 0) <= max_broadcast_rows:
             new_keys = F.broadcast(new_keys)
-        kept = table.read_table(spark, table_name).where(_partition_filter(parts)).join(new_keys, on=KEY_COLUMNS, how="left_anti")
+        kept = table.read_table(spark, table_name).where(partition_filter(parts)).join(new_keys, on=KEY_COLUMNS, how="left_anti")
         switch_partitions(spark, table_name, kept.unionByName(new_rows), emptied, made)
+    left = partition_folders(table.read_table(spark, table_name), PARTITION_COLUMNS)
+    bring_home(spark, table_name, made)
+    empty_folders(spark, table_name, [folder for part, folder in stored.items() if part not in left and "/_merged/" not in folder])
     return table.read_table(spark, table_name)
 
 

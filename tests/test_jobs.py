@@ -224,3 +224,9 @@ def test_count_words_reads_every_file(spark):
     _write_export(os.path.join(folder, "sub"), "two.txt", ["world\r", ""], compress=True)
     got = [tuple(r) for r in jobs.count_words(spark, folder, threshold=1).collect()]
     assert got == [("world", 3), ("goodbye", 1), ("hello", 1)]
+
+
+def test_sample_of_files_without_records_is_empty(spark):
+    folder = fresh_path(spark, "no-records")
+    spark.createDataFrame([("not json",), ("",)], "value string").write.text(folder)
+    assert jobs.sample_records(spark, folder, fresh_path(spark, "sample")).count() == 0
