@@ -318,8 +318,9 @@ def empty_folders(spark: SparkSession, table_name: str, folders: list[str], by:
     spark.catalog.refreshTable(table_name)
 
 
-def delivery_plan(deliveries: DataFrame) -> DataFrame:
-    """For each post and batch, the version that batch must write, if any.
+def delivery_plan(deliveries: DataFrame, fields: list[str] = POST_COLUMNS) -> DataFrame:
+    """For each post and batch, the version that batch must write, if any: ``batch_id``
+    and the post's ``fields``, its key among them.
 
     A batch writes a post when the latest version among the post's deliveries
     up to and including that batch arrived in that batch. The latest version
@@ -330,14 +331,14 @@ def delivery_plan(deliveries: DataFrame) -> DataFrame:
     a batch again after a stop or on a rerun makes the same changes.
     """
     per_batch = deliveries.groupBy(*KEY_COLUMNS, "batch_id").agg(
-        F.max(F.struct("received_at", "update_id", *[c for c in POST_COLUMNS if c not in KEY_COLUMNS])).alias("v")
+        F.max(F.struct("received_at", "update_id", *[c for c in fields if c not in KEY_COLUMNS])).alias("v")
     )
     history = Window.partitionBy(*KEY_COLUMNS).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = per_batch.withColumn(
         "best", F.max(F.struct(F.col("v.received_at").alias("received_at"), F.col("v.update_id").alias("update_id"))).over(history)
     )
     wins = running.where(F.struct(F.col("v.received_at").alias("received_at"), F.col("v.update_id").alias("update_id")) == F.col("best"))
-    return wins.select("batch_id", *[F.col(f"v.{c}").alias(c) if c not in KEY_COLUMNS else F.col(c) for c in POST_COLUMNS])
+    return wins.select("batch_id", *[F.col(f"v.{c}").alias(c) if c not in KEY_COLUMNS else F.col(c) for c in fields])
 
 
 def partition_ledger(current: DataFrame, planned: DataFrame, max_broadcast_rows: int = 10_000_000) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import coerce_int
 from postlens.operators import activity, approx, engagement, graph, keys, langid, prepare, quality, sampling, updates, words
-from postlens.plans import jobs, warehouse
+from postlens.plans import history, jobs, summary, warehouse
 from postlens.plans.workspace import fresh_path, fresh_table_name
 from postlens.sources import jsonl, table
 from postlens.sources.schema import TABLE_COLUMNS
@@ -357,6 +357,19 @@ def upsert_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.upsert_deliveries(spark, name, read_table_file(spark, base_dir, "post_updates")).select(*TABLE_COLUMNS)
 
 
+def post_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state of every post with its period, written as a table."""
+    posts, deliveries = raw_posts(spark, base_dir), read_table_file(spark, base_dir, "post_updates")
+    return history.write_history(spark, fresh_table_name("history"), posts, deliveries, fresh_path(spark, "history"))
+
+
+def daily_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts, likes and comments per language and day, after all deliveries."""
+    posts, name = raw_posts(spark, base_dir), fresh_table_name("summary")
+    summary.write_summary(spark, name, posts, fresh_path(spark, "summary"))
+    return summary.update_summary(spark, name, posts, read_table_file(spark, base_dir, "post_updates"))
+
+
 def jsonl_write_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write posts as JSON Lines to a new folder and read them back typed."""
     path = fresh_path(spark, "posts-jsonl")
