@@ -232,6 +232,8 @@ GROUP_SIZE_DISTRIBUTION_BY_AUTHOR_SQL = (
     "FROM (SELECT author_id, count(*) AS n FROM posts GROUP BY author_id)"
 )
 
+POSTS_PER_AUTHOR_DISTRIBUTION_SQL = GROUP_SIZE_DISTRIBUTION_BY_AUTHOR_SQL.replace("FROM posts ", "FROM posts WHERE author_id IS NOT NULL ")
+
 POSTS_PER_BLOG_DISTRIBUTION_SQL = (
     "SELECT count(*) AS n_groups, avg(n)::DOUBLE AS mean, stddev_samp(n)::DOUBLE AS stddev, "
     "min(n)::BIGINT AS min, max(n)::BIGINT AS max "

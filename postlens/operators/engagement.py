@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions import count_non_null, null_if_empty
+from postlens.functions import coerce_int, count_non_null, null_if_empty
 from postlens.functions.columns import DUCKDB_CLEAN_POSTS, DUCKDB_LIKES
 
 
@@ -170,6 +170,42 @@ def likes_per_post_histogram(df: DataFrame) -> DataFrame:
     return df.groupBy(n.alias("n_likes")).agg(F.count(F.lit(1)).alias("posts"))
 
 
+def user_profiles(posts: DataFrame) -> DataFrame:
+    """One row per user with what they wrote, liked and commented on.
+
+    ``posts`` and ``blogs`` written, ``likes_given`` and ``comments_given`` (repeats and
+    own posts included) and ``likes_received`` on own posts. Every role adds its counts
+    to one aggregation by user, combined within each task, so there is no join and no
+    user however active gathers in one place.
+    """
+    zero = F.lit(0).cast("bigint")
+    counts = ["posts", "blogs", "likes_given", "comments_given", "likes_received"]
+    role = lambda user, **known: [user.alias("user_id"), *[known.get(c, zero).alias(c) for c in counts]]
+    written = posts.where("author_id IS NOT NULL").groupBy("author_id", "blog_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(count_non_null("liker_ids").cast("bigint")).alias("received")
+    )
+    one = F.lit(1).cast("bigint")
+    authors = written.select(*role(F.col("author_id"), posts=F.col("n"), blogs=F.col("blog_id").isNotNull().cast("bigint"), likes_received=F.col("received")))
+    lists = F.array(*[F.struct(F.lit(c).alias("list"), F.col(c).alias("ids")) for c in ("liker_ids", "commenter_ids")])
+    listed = posts.select(F.inline(lists)).select("list", F.explode("ids").alias("user")).where("user IS NOT NULL")
+    readers = listed.select(*role(F.col("user"), likes_given=(F.col("list") == "liker_ids").cast("bigint"), comments_given=(F.col("list") == "commenter_ids").cast("bigint")))
+    return authors.unionByName(readers).groupBy("user_id").agg(*[F.sum(c).alias(c) for c in counts])
+
+
+def comment_like_correlation_by_lang(posts: DataFrame) -> DataFrame:
+    """Per language, ``posts`` with both counters and the ``correlation`` of the two.
+
+    NULL where fewer than two posts have both, or where one counter is constant. An
+    empty language counts as NULL.
+    """
+    likes, comments = F.col("like_count").cast("double"), coerce_int("comment_count").cast("double")
+    both = likes.isNotNull() & comments.isNotNull()
+    pairs = posts.select(null_if_empty("lang").alias("lang"), F.when(both, likes).alias("x"), F.when(both, comments).alias("y"))
+    varied = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("x", "y")))  # rounding may pass 1
+    return pairs.groupBy("lang").agg(F.count("x").alias("posts"), F.when(varied, bounded).alias("correlation"))
+
+
 # Reference SQL (DuckDB, over the raw ``posts`` table) for the reports above.
 _LIKES = (
     f"WITH l AS ({DUCKDB_LIKES}), "
@@ -238,3 +274,19 @@ LIKES_PER_POST_HISTOGRAM_SQL = (
     "SELECT (CASE WHEN liker_ids IS NOT NULL THEN len(list_filter(liker_ids, lambda x: x IS NOT NULL)) END)::INTEGER "
     "AS n_likes, count(*) AS posts FROM posts GROUP BY 1"
 )
+
+_ROLES = (
+    "SELECT author_id AS user_id, blog_id, 1 AS posts, 0 AS given, 0 AS comments, "
+    "coalesce(len(list_filter(liker_ids, lambda x: x IS NOT NULL)), 0) AS received FROM posts UNION ALL "
+    "SELECT unnest(liker_ids), NULL, 0, 1, 0, 0 FROM posts UNION ALL SELECT unnest(commenter_ids), NULL, 0, 0, 1, 0 FROM posts"
+)
+USER_PROFILES_SQL = (
+    "SELECT user_id, sum(posts)::BIGINT AS posts, count(DISTINCT blog_id) AS blogs, sum(given)::BIGINT AS likes_given, "
+    f"sum(comments)::BIGINT AS comments_given, sum(received)::BIGINT AS likes_received FROM ({_ROLES}) WHERE user_id IS NOT NULL GROUP BY user_id"
+)
+
+COMMENT_LIKE_CORRELATION_BY_LANG_SQL = (
+    "SELECT lang_n AS lang, count(*) FILTER (both_known) AS posts, CASE WHEN min(like_count) FILTER (both_known) < max(like_count) FILTER (both_known) "
+    "AND min(cc) FILTER (both_known) < max(cc) FILTER (both_known) THEN corr(like_count, cc) FILTER (both_known) END AS correlation "
+    f"FROM (SELECT *, like_count IS NOT NULL AND cc IS NOT NULL AS both_known FROM ({DUCKDB_CLEAN_POSTS})) GROUP BY lang_n"
+)

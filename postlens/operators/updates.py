@@ -136,6 +136,25 @@ def like_growth_per_batch(updates: DataFrame, posts: DataFrame) -> DataFrame:
         F.sum("after").cast("bigint").alias("likers_after"),
     ).withColumn("growth", F.col("likers_after") - F.col("likers_before"))
 
+
+def like_lag_days(updates: DataFrame, posts: DataFrame) -> DataFrame:
+    """``likes`` per ``lag_days``: whole days from a post's publish time to the delivery
+    that first lists each new like, rounded down; NULL without a publish time.
+
+    A like is new if the post's row in ``posts`` does not list the user. Known and
+    delivered likes meet in one aggregation by post and user, where a known one wins.
+    Of ``posts`` only the delivered ones are taken apart.
+    """
+    lag = F.timestamp_diff("SECOND", parse_publish_time("date_gmt"), F.col("received_at"))
+    dated = updates.withColumn("lag_days", F.floor(lag / F.lit(86400)).cast("bigint"))
+    delivered = dated.select(*KEY_COLUMNS, F.struct(*VERSION_COLUMNS, "lag_days").alias("first"), F.explode("liker_ids").alias("user"))
+    keys = broadcast_if_small(updates.select(*KEY_COLUMNS).distinct())
+    known = posts.select(*KEY_COLUMNS, "liker_ids").join(keys, on=KEY_COLUMNS, how="left_semi").select(*KEY_COLUMNS, F.explode("liker_ids").alias("user"))
+    likes = delivered.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
+    new = likes.where("user IS NOT NULL").groupBy(*KEY_COLUMNS, "user").agg(F.min("first").alias("first"), F.max("known").alias("known"))
+    return new.where("NOT known").groupBy(F.col("first.lag_days").alias("lag_days")).agg(F.count(F.lit(1)).alias("likes"))
+
+
 # Reference SQL (DuckDB, over ``post_updates`` and ``posts``) for the delivery reports.
 _POST_FIELDS = ", ".join(POST_COLUMNS)
 
@@ -176,3 +195,11 @@ LIKE_GROWTH_PER_BATCH_SQL = (
     f"(sum({_N_LIKERS.replace('liker_ids', 'u.liker_ids')}) - sum({_N_LIKERS.replace('liker_ids', 'p.liker_ids')}))::BIGINT AS growth "
     "FROM post_updates u JOIN posts p ON p.blog_id = u.blog_id AND p.post_id = u.post_id GROUP BY u.batch_id"
 )
+
+LIKE_LAG_DAYS_SQL = (
+    f"WITH l AS (SELECT blog_id, post_id, received_at, update_id, {DUCKDB_PUBLISH_TS} AS ts, unnest(liker_ids) AS u FROM post_updates), "
+    "f AS (SELECT *, row_number() OVER (PARTITION BY blog_id, post_id, u ORDER BY received_at, update_id) AS n FROM l WHERE u IS NOT NULL), "
+    "k AS (SELECT blog_id, post_id, unnest(liker_ids) AS u FROM posts) "
+    "SELECT floor(epoch(received_at - ts) / 86400)::BIGINT AS lag_days, count(*) AS likes FROM f WHERE n = 1 "
+    "AND (blog_id, post_id, u) NOT IN (SELECT (blog_id, post_id, u) FROM k WHERE u IS NOT NULL) GROUP BY 1"
+)

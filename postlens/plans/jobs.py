@@ -22,7 +22,7 @@ from postlens.operators.joins import broadcast_if_small
 from postlens.operators.keys import assert_unique_keys
 from postlens.operators.prepare import clean_posts
 from postlens.plans import warehouse
-from postlens.plans.workspace import fresh_path
+from postlens.plans.workspace import fresh_path, fresh_table_name
 from postlens.sources import jsonl, table, text
 from postlens.sources.schema import KEY_COLUMNS, PARTITION_COLUMNS, POST_COLUMNS, TABLE_COLUMNS
 
@@ -163,6 +163,31 @@ def sample_records(
     return spark.read.schema(records.drop("__line").schema).options(**jsonl.JSON_OPTIONS).json(out_path)
 
 
+def compare_with_sample(
+    spark: SparkSession, in_path: str | list[str], sample_path: str, n: int = 100, seed: int = 42, runs: tuple[str, ...] = ("full", "sample")
+) -> DataFrame:
+    """The figures of :func:`post_analysis` over all posts of JSON Lines files beside
+    those over an exact sample of ``n`` of them: ``figure``, ``full_value``, ``sample_value``.
+
+    The sample is written to the new folder ``sample_path`` first and read from there.
+    Each run loads its posts into a table of its own, and its authors are only those of
+    its own posts. A value is NULL where a run does not give the figure; ``runs`` may
+    name one run alone. A repeated key aborts.
+    """
+    sides = []
+    for run in ("full", "sample"):
+        if run not in runs:
+            sides.append(spark.createDataFrame([], f"figure string, {run}_value double"))
+            continue
+        if run == "sample":
+            sample_records(spark, in_path, sample_path, n, seed)
+        lines = spread(jsonl.read_post_files(spark, in_path if run == "full" else sample_path))
+        posts = jsonl.parse_post_lines(lines, "line").where(~F.col("malformed")).select(*POST_COLUMNS)
+        figures = post_analysis(posts, fresh_table_name(f"{run}_posts"), table_path=fresh_path(spark, f"{run}-posts"))
+        sides.append(figures.withColumnRenamed("value", f"{run}_value"))
+    return sides[0].join(sides[1], on="figure", how="full")
+
+
 def count_words(spark: SparkSession, path: str, threshold: int = 1) -> DataFrame:
     """Words of every text file under ``path`` with at least ``threshold``
     occurrences, most frequent first (ties by word); not collected."""

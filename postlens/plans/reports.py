@@ -59,6 +59,11 @@ def posts_per_blog_distribution(spark: SparkSession, base_dir: str) -> DataFrame
     return activity.posts_per_blog_distribution(raw_posts(spark, base_dir))
 
 
+def posts_per_author_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sizes of all authors' output; posts without an author id are left out."""
+    return activity.group_size_distribution(raw_posts(spark, base_dir).where("author_id IS NOT NULL"), "author_id")
+
+
 def posts_per_blog_describe(spark: SparkSession, base_dir: str) -> DataFrame:
     dist = activity.posts_per_blog_distribution(raw_posts(spark, base_dir))
     return activity.describe_distribution(dist, "posts_per_blog")
@@ -174,6 +179,14 @@ def likes_per_post_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return engagement.likes_per_post_histogram(raw_posts(spark, base_dir))
 
 
+def user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return engagement.user_profiles(raw_posts(spark, base_dir))
+
+
+def comment_like_correlation_by_lang(spark: SparkSession, base_dir: str) -> DataFrame:
+    return engagement.comment_like_correlation_by_lang(raw_posts(spark, base_dir))
+
+
 # Preparation and validation -----------------------------------------------
 
 
@@ -278,6 +291,10 @@ def malformed_json_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return jsonl.malformed_lines(read_table_file(spark, base_dir, "post_lines").select("line_id", "file", "line_no", "line"))
 
 
+def export_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jsonl.field_profile(read_table_file(spark, base_dir, "post_lines").select("line"))
+
+
 # Deliveries ---------------------------------------------------------------
 
 
@@ -301,6 +318,10 @@ def like_growth_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return updates.like_growth_per_batch(read_table_file(spark, base_dir, "post_updates"), raw_posts(spark, base_dir))
 
 
+def like_lag_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return updates.like_lag_days(read_table_file(spark, base_dir, "post_updates"), raw_posts(spark, base_dir))
+
+
 # The loaded table ---------------------------------------------------------
 
 

@@ -230,3 +230,16 @@ def test_sample_of_files_without_records_is_empty(spark):
     folder = fresh_path(spark, "no-records")
     spark.createDataFrame([("not json",), ("",)], "value string").write.text(folder)
     assert jobs.sample_records(spark, folder, fresh_path(spark, "sample")).count() == 0
+
+
+def test_sample_beside_the_full_run(spark, small):
+    folder = fresh_path(spark, "exports")
+    posts = reports.raw_posts(spark, small).limit(60)
+    jsonl.write_jsonl(posts, folder)
+    both = jobs.compare_with_sample(spark, folder, fresh_path(spark, "sample"), n=60).collect()
+    assert len(both) > 10 and all(r.full_value == r.sample_value for r in both)
+    full = {r.figure: r.value for r in jobs.post_analysis(posts, fresh_table_name("posts"), fresh_path(spark, "posts")).collect()}
+    assert {r.figure: r.full_value for r in both} == pytest.approx(full, nan_ok=True)
+    one = jobs.compare_with_sample(spark, folder, fresh_path(spark, "sample"), n=5, runs=("sample",)).collect()
+    assert all(r.full_value is None for r in one)
+    assert {r.figure: r.sample_value for r in one}["blogs"] <= 5

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import json
 
 import pytest
@@ -57,3 +58,26 @@ def test_only_lines_with_one_object_and_nothing_behind_it_are_posts(spark):
     lines = spark.createDataFrame([(x,) for x in [good, *bad]], "line string")
     got = {r.line: r.malformed for r in jsonl.parse_post_lines(lines, keep_line=True).collect()}
     assert got == {good: False} | {x: True for x in bad}
+
+
+def test_field_profile_against_python_json(spark, medium):
+    lines = [r.line for r in reports.read_table_file(spark, medium, "post_lines").select("line").collect()]
+    # Made-up lines with repeated, escaped and nested names.
+    lines += ['{"a": 1, "b": "2", "a": "x"}', '{"\\u0061": null, "A": [1]}', '{"a": {"x": 1, "x": 2}, "": 1e400}', "{}", '{"a": 1} {"a": 2}', "[1]"]
+    kinds = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
+    objects, want = [], collections.Counter()
+    for line in lines:
+        try:
+            value = json.loads(line)
+        except ValueError:
+            continue
+        if isinstance(value, dict):
+            objects.append(value)
+    for value in objects:
+        want.update((k, kinds[type(v)]) for k, v in value.items())
+    for name in {k for k, _ in want}:
+        there = sum(n for (k, _), n in want.items() if k == name)
+        want += collections.Counter({(name, "missing"): len(objects) - there})
+    got = jsonl.field_profile(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert {(r.field, r.json_type): r.lines for r in got} == want and len(got) == len(want)
+    assert jsonl.field_profile(spark.createDataFrame([], "line string")).count() == 0
