@@ -145,8 +145,8 @@ def like_lag_days(updates: DataFrame, posts: DataFrame) -> DataFrame:
     delivered likes meet in one aggregation by post and user, where a known one wins.
     Of ``posts`` only the delivered ones are taken apart.
     """
-    lag = F.timestamp_diff("SECOND", parse_publish_time("date_gmt"), F.col("received_at"))
-    dated = updates.withColumn("lag_days", F.floor(lag / F.lit(86400)).cast("bigint"))
+    lag = F.timestamp_diff("MICROSECOND", parse_publish_time("date_gmt"), F.col("received_at"))
+    dated = updates.withColumn("lag_days", F.floor(lag / F.lit(86_400_000_000)).cast("bigint"))
     delivered = dated.select(*KEY_COLUMNS, F.struct(*VERSION_COLUMNS, "lag_days").alias("first"), F.explode("liker_ids").alias("user"))
     keys = broadcast_if_small(updates.select(*KEY_COLUMNS).distinct())
     known = posts.select(*KEY_COLUMNS, "liker_ids").join(keys, on=KEY_COLUMNS, how="left_semi").select(*KEY_COLUMNS, F.explode("liker_ids").alias("user"))
