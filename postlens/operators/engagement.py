@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import coerce_int, count_non_null, null_if_empty
 from postlens.functions.columns import DUCKDB_CLEAN_POSTS, DUCKDB_LIKES
+from postlens.operators.words import top_k_per_group
 
 
 def like_edges(df: DataFrame) -> DataFrame:
@@ -156,6 +157,18 @@ def top_likers(df: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def top_posts_per_year(df: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` posts with the highest ``like_count`` per language and ``year``.
+
+    Ties go to the smaller ``blog_id``, then ``post_id``. Posts without a year or a
+    counter are left out; those without a language (``''`` or NULL) form a group.
+    """
+    posts = df.where("year IS NOT NULL AND like_count IS NOT NULL")
+    posts = posts.select(null_if_empty("lang").alias("lang"), "year", "blog_id", "post_id", "title", "like_count")
+    top = top_k_per_group(posts, ["lang", "year"], [F.desc("like_count"), F.asc("blog_id"), F.asc("post_id")], k)
+    return top.select("lang", "year", "rank", "blog_id", "post_id", "title", "like_count")
+
+
 def self_likes(df: DataFrame) -> DataFrame:
     """Authors who liked their own posts: ``self_likes`` (repeats kept) and the
     distinct ``posts`` they fall on."""
@@ -265,6 +278,12 @@ TOP_LIKERS_SQL = (
     "liker_id IN (SELECT author_id FROM a) AS is_author FROM per ORDER BY likes DESC, liker_id LIMIT 100"
 )
 
+TOP_POSTS_PER_YEAR_SQL = (
+    f"SELECT lang_n AS lang, yr AS year, rank, blog_id, post_id, title, like_count FROM (SELECT *, (row_number() OVER "
+    f"(PARTITION BY lang_n, yr ORDER BY like_count DESC, blog_id, post_id))::INTEGER AS rank FROM ({DUCKDB_CLEAN_POSTS}) "
+    "WHERE yr IS NOT NULL AND like_count IS NOT NULL) WHERE rank <= 10"
+)
+
 SELF_LIKES_SQL = (
     f"{_LIKES} SELECT author_id, count(*) AS self_likes, count(DISTINCT (blog_id, post_id)) AS posts "
     "FROM l WHERE liker_id = author_id GROUP BY author_id"

@@ -99,6 +99,8 @@ TOKENS_SQL = (
     f"FROM (SELECT line_id, {_KEPT.format('value')} AS toks FROM text_lines)"
 )
 
+POST_TOKENS_SQL = f"SELECT blog_id, post_id, {_KEPT.format('concat_ws(chr(32), title, content)')} AS words FROM posts"
+
 _POST_WORDS = f"SELECT *, unnest({_KEPT.format('content')}) AS word FROM posts WHERE content IS NOT NULL"
 
 WORD_COUNTS_SQL = (

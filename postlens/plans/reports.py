@@ -17,14 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import coerce_int
-from postlens.operators import activity, approx, engagement, graph, keys, langid, prepare, quality, sampling, updates, words
-from postlens.plans import history, jobs, summary, warehouse
+from postlens.operators import activity, approx, engagement, graph, keys, langid, prepare, quality, sampling, undated, updates, words
+from postlens.plans import exports, history, jobs, search, summary, warehouse
 from postlens.plans.workspace import fresh_path, fresh_table_name
 from postlens.sources import jsonl, table
-from postlens.sources.schema import TABLE_COLUMNS
+from postlens.sources.schema import POST_COLUMNS, TABLE_COLUMNS
 
 logger = logging.getLogger(__name__)
 
+SEARCHES = ["Photos from my phone", "night bus", "ЧТО не"]
+POST_SEARCH_SQL = search.search_sql(SEARCHES)
+
 
 def read_table_file(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """``<base_dir>/<name>.parquet`` as a DataFrame."""
@@ -171,6 +174,10 @@ def top_likers(spark: SparkSession, base_dir: str) -> DataFrame:
     return engagement.top_likers(raw_posts(spark, base_dir), 100)
 
 
+def top_posts_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return engagement.top_posts_per_year(cleaned(spark, base_dir))
+
+
 def self_likes(spark: SparkSession, base_dir: str) -> DataFrame:
     return engagement.self_likes(raw_posts(spark, base_dir))
 
@@ -228,6 +235,10 @@ def invalid_publish_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.invalid_publish_dates(raw_posts(spark, base_dir))
 
 
+def undated_post_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    return undated.undated_post_years(raw_posts(spark, base_dir))
+
+
 def content_length_by_lang(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.content_length_by_lang(raw_posts(spark, base_dir))
 
@@ -391,6 +402,27 @@ def daily_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary.update_summary(spark, name, posts, read_table_file(spark, base_dir, "post_updates"))
 
 
+def reload_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the loaded posts by the latest delivered versions; one row per difference."""
+    view = fresh_table_name("current_posts")
+    exports.publish(spark, view, load_table(spark, base_dir))
+    export = latest_post_versions(spark, base_dir).select(*POST_COLUMNS)
+    return exports.reload_posts(spark, view, export, fresh_path(spark, "releases"))
+
+
+def add_export_fields_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the posts table, then append an export that has further fields."""
+    lines = read_table_file(spark, base_dir, "post_lines")
+    return exports.add_export_fields(spark, load_table(spark, base_dir), lines, fresh_path(spark, "quarantine"))
+
+
+def post_search_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Index all posts, then search the index for ``SEARCHES``."""
+    index = fresh_table_name("post_index")
+    search.write_index(raw_posts(spark, base_dir), index, fresh_path(spark, "post-index"))
+    return search.search_posts(spark, index, SEARCHES)
+
+
 def jsonl_write_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write posts as JSON Lines to a new folder and read them back typed."""
     path = fresh_path(spark, "posts-jsonl")
