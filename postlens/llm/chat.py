@@ -24,6 +24,8 @@ from postlens.plans.workspace import materialise
 ROLES = ("system", "user", "assistant")  # states 1, 2 and 3; state 0 is the start
 MERGE, RELABEL, NAME, INSERT = 1.0, 2.0, 1.0, 3.0  # NAME: a role to a turn that has no known one
 NO = np.inf
+PART_CHARS = 32_000_000  # of the turns that one task works on, about
+TURN_CHARS = 64  # that a turn counts beside its text
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 # Cost of a turn in the column's state after one in the row's state.
@@ -101,7 +103,10 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     text = F.replace(F.coalesce(F.col(text_col), F.lit("")), F.lit("<|"), F.lit("< |"))
     order = ["conv", "turn", "known", "text"]
     rows = turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), known.alias("known"), text.alias("text"))
-    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The number of parts follows the size of all turns, so a part stays the same size.
+    chars = rows.agg(F.sum(F.length("text") + TURN_CHARS)).collect()[0][0] or 0
+    parts = max(turns.sparkSession.sparkContext.defaultParallelism, -(-chars // PART_CHARS))
+    rows = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     rows = materialise(rows.withColumn("part", F.spark_partition_id()).withColumn("place", F.monotonically_increasing_id()), "turns")
     conv, turn = (rows.schema[c].dataType.simpleString() for c in ("conv", "turn"))
 

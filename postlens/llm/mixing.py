@@ -173,18 +173,24 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """``docs`` repeated or left out as the mix draws them, whole documents only.
 
     A document of which the plan takes a part is kept if that is at least half.
-    Texts stay where they are: a row's random place against two limits per source
-    says how often it is drawn. Documents without words are not drawn.
+    Documents without words are not drawn. The rows come shard by shard, each shard
+    shuffled, so that any stretch of the output mixes the sources. Only drawn documents
+    are moved: a row's random place against at most ``SHARDS`` limits per source and pass
+    says how often it is drawn and for which shards.
     """
     plan = plan_mix(docs, id_col, text_col, source_col, **options)
     times = F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + 0.5)
-    most = math.ceil(options.get("cap", CAP))
-    limits = plan.where("size > 0").groupBy("key").agg(
-        F.array(*[F.max(F.when(times >= k, F.col("h"))) for k in range(1, most + 1)]).alias("limits")
-    )
-    limits = broadcast_if_small(materialise(limits, "limits"), 1_000_000).select(F.col("key").alias("__key"), F.col("limits").alias("__limits"))
+    draws = plan.where("size > 0").select("key", "h", times.alias("times"), F.posexplode("shards").alias("pass", "shard")).where("times > pass")
+    limits = draws.groupBy("key", "pass", "shard").agg(F.max("h").alias("last"))
+    limits = limits.groupBy(F.col("key").alias("__key")).agg(F.collect_list(F.struct("pass", "shard", "last")).alias("__limits"))
+    limits = broadcast_if_small(materialise(limits, "limits"), 50_000)
+
     place = F.xxhash64(F.lit(SEED), F.col(id_col))
-    copies = F.filter("__limits", lambda x: x >= F.col("__place"))
+    # The first shard of each pass whose limit is not before the row's place.
+    shard = lambda p: F.array_min(F.transform(F.filter("__limits", lambda x: (x["pass"] == p) & (x["last"] >= F.col("__place"))), lambda x: x["shard"]))
+    copies = F.array_compact(F.array(*[shard(p) for p in range(math.ceil(options.get("cap", CAP)))]))
     drawn = docs.withColumn("__place", place).where(F.regexp_like(F.col(text_col), F.lit(WORD_PATTERN)))
-    drawn = drawn.join(limits, on=_key(source_col) == F.col("__key")).withColumn("__copy", F.explode(copies))
-    return drawn.select(*[F.col(f"`{c}`") for c in docs.columns])
+    drawn = drawn.join(limits, on=_key(source_col) == F.col("__key")).select(*[F.col(f"`{c}`") for c in docs.columns], "__place", F.posexplode(copies).alias("__copy", "__shard"))
+    order = ["__shard", F.xxhash64("__place", "__copy")]
+    mixed = drawn.repartitionByRange(*order).sortWithinPartitions(*order)
+    return mixed.select(*[F.col(f"`{c}`") for c in docs.columns])
