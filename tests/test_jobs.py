@@ -76,6 +76,20 @@ def test_upsert_matches_reference_sql_and_reruns_to_the_same_table(spark, small)
     assert_rows_equal(second, first)
 
 
+def test_small_batches_are_merged_together_in_order(spark, small, monkeypatch):
+    assert jobs.batch_groups({3: 5, 1: 4, 2: 6, 4: 20, 5: 1}, 10) == [[1, 2], [3], [4], [5]]
+    # Made up for the test: one post delivered by 30 batches, in turn to two languages.
+    name = reports.load_table(spark, small)
+    one = reports.read_table_file(spark, small, "post_updates").limit(1).drop("batch_id", "update_id", "received_at", "lang")
+    many = one.crossJoin(spark.range(1, 31)).selectExpr(
+        "*", "int(id) as batch_id", "id as update_id", "timestamp_ntz'2020-01-01' + make_dt_interval(int(id)) as received_at", "if(id % 2 = 0, 'xa', 'xb') as lang"
+    )
+    switches, plain = [], jobs.switch_partitions
+    monkeypatch.setattr(jobs, "switch_partitions", lambda *args, **kwargs: (switches.append(1), plain(*args, **kwargs)))
+    got = jobs.upsert_deliveries(spark, name, many.drop("id")).where("lang IN ('xa', 'xb')").collect()
+    assert [r.lang for r in got] == ["xa"] and len(switches) < 5
+
+
 def test_upsert_removes_copies_left_by_an_interrupted_run(spark, small):
     deliveries = reports.read_table_file(spark, small, "post_updates")
     # Made up for the test: delivered posts that also stand in other partitions,
