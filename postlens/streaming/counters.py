@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.operators.words import word_occurrences
-from postlens.streaming.sinks import EpochFolders, latest_rows
+from postlens.streaming.sinks import EpochFolders
 
 
 def wall_clock_instant(ts) -> F.Column:
@@ -55,19 +55,18 @@ def start_daily_received_counts(deliveries: DataFrame, out_path: str, checkpoint
 def start_word_counts(lines: DataFrame, out_path: str, checkpoint: str, text: str = "value", available_now: bool = True) -> StreamingQuery:
     """Keep per-word occurrence counts over a stream of text lines.
 
-    The counts are streaming state (checkpointed); each micro-batch writes the
-    words it changed to an epoch folder under ``out_path``.
+    Each micro-batch writes the counts of its own lines to an epoch folder under
+    ``out_path``; :func:`current_word_counts` adds them up.
     """
-    counts = word_occurrences(lines, text).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    writer = (
-        counts.writeStream.outputMode("update").foreachBatch(EpochFolders(out_path)).option("checkpointLocation", checkpoint)
-    )
+    count = lambda batch: word_occurrences(batch, text).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    writer = lines.writeStream.foreachBatch(EpochFolders(out_path, count)).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def current_word_counts(spark: SparkSession, out_path: str, threshold: int = 1) -> DataFrame:
     """Current counts from a word-count stream's output, at least ``threshold``."""
-    return latest_rows(spark, out_path, ["word"]).where(F.col("count") >= threshold).select("word", "count")
+    counts = spark.read.parquet(out_path).groupBy("word").agg(F.sum("count").alias("count"))
+    return counts.where(F.col("count") >= threshold)
 
 
 def user_like_activity(posts: DataFrame) -> DataFrame:
@@ -83,20 +82,19 @@ def user_like_activity(posts: DataFrame) -> DataFrame:
 
 
 def start_like_share(posts: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep per-user like activity current over a stream of posts."""
-    writer = (
-        user_like_activity(posts)
-        .writeStream.outputMode("update")
-        .foreachBatch(EpochFolders(out_path))
-        .option("checkpointLocation", checkpoint)
-    )
+    """Keep per-user like activity current over a stream of posts.
+
+    Each micro-batch writes the activity in its own posts to an epoch folder under
+    ``out_path``; :func:`current_like_share` combines them.
+    """
+    writer = posts.writeStream.foreachBatch(EpochFolders(out_path, user_like_activity)).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def current_like_share(spark: SparkSession, out_path: str) -> DataFrame:
     """The non-author like share from a like-share stream's output, judging
     authorship by everything seen so far."""
-    users = latest_rows(spark, out_path, ["uid"])
+    users = spark.read.parquet(out_path).groupBy("uid").agg(F.sum("likes").alias("likes"), F.max("author").alias("author"))
     total = F.coalesce(F.sum("likes"), F.lit(0)).cast("bigint")
     non_author = F.coalesce(F.sum(F.when(F.col("author") == 0, F.col("likes"))), F.lit(0)).cast("bigint")
     share = users.agg(total.alias("total_likes"), non_author.alias("non_author_likes"))

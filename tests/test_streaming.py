@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from postlens.plans.workspace import fresh_path, fresh_table_name
 from postlens.sources import table
+from postlens.sources.schema import POST_SCHEMA
 from postlens.streaming import counters, loads
 
 
@@ -69,3 +70,32 @@ def test_word_count_stream_resumes_without_double_counting(spark):
     counters.start_word_counts(spark.readStream.schema(schema).parquet(f"{source}/*"), out, ck).awaitTermination()
     got = {r.word: r["count"] for r in counters.current_word_counts(spark, out).collect()}
     assert got == {"a": 3, "b": 2, "c": 1}
+
+
+def test_summing_streams_keep_no_state_and_take_a_replayed_batch_once(spark):
+    source, out, ck = (fresh_path(spark, n) for n in ("lines", "counts", "counts-ck"))
+    spark.createDataFrame([("a b a",)], "value string").write.parquet(f"{source}/0")
+    query = counters.start_word_counts(spark.readStream.schema("value string").parquet(f"{source}/*"), out, ck)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators == []
+    posts = spark.createDataFrame([(1, [1, 2, 2]), (None, None)], "author_id bigint, liker_ids array<bigint>")
+    later = spark.createDataFrame([(2, [3])], "author_id bigint, liker_ids array<bigint>")
+    sink = counters.EpochFolders(fresh_path(spark, "share"), counters.user_like_activity)
+    for batch, epoch in ((posts, 0), (later, 1), (later, 1)):
+        sink(batch, epoch)
+    assert counters.current_like_share(spark, sink.path).collect()[0][:2] == (4, 1)
+
+
+def test_streamed_versions_merge_in_any_order_without_streaming_state(spark):
+    name, source, ck = fresh_table_name("merged"), fresh_path(spark, "deliveries"), fresh_path(spark, "merge-ck")
+    post = lambda title: spark.createDataFrame([json.dumps({"blog_id": 1, "post_id": 1, "lang": "en", "title": title})], "string")
+    rows = lambda title: spark.read.schema(POST_SCHEMA).json(post(title).rdd.map(lambda r: r[0]))
+    table.write_posts_table(table.table_rows_from_raw(rows("first")), name, path=fresh_path(spark, "merged-table"))
+    deliver = lambda update_id, day, title: rows(title).selectExpr(f"{update_id}L AS update_id", f"TIMESTAMP_NTZ '2020-01-0{day} 00:00:00' AS received_at", "*")
+    for i, (day, title, wins) in enumerate([(3, "b", "b"), (2, "a", "b"), (3, "c", "c")]):
+        batch = deliver(i, day, title)
+        batch.write.parquet(f"{source}/{i}")
+        query = loads.start_upsert(spark.readStream.schema(batch.schema).parquet(f"{source}/*"), name, ck)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators == []
+        assert [r.title for r in table.read_table(spark, name).collect()] == [wins]
