@@ -32,3 +32,8 @@ def test_fill_language_only_fills_missing(spark, small):
     assert filled.where("lang IS NULL").count() == 0
     kept = filled.alias("f").join(posts.alias("p"), ["blog_id", "post_id"]).where("p.lang <> '' AND p.lang <> f.lang")
     assert kept.count() == 0
+
+
+def test_posts_are_scored_once_for_accuracy_and_result(spark, small):
+    found = reports.language_detection_model(spark, small)
+    assert found.inputFiles() and all("/languages-" in f for f in found.inputFiles())
