@@ -130,6 +130,15 @@ def test_token_files_round_trip(spark, docs, none, rows, tmp_path):
     assert token_files.through_files(none).count() == 0
 
 
+def test_token_files_compress_passages_of_many_words(spark, tmp_path):
+    passage = " ".join(f"word{i}" for i in range(60))
+    path = str(tmp_path / "tokens")
+    token_files.write_token_files(spark.createDataFrame([(i, passage) for i in range(64)], "doc_id bigint, text string").coalesce(1), path)
+    shards = spark.read.parquet(path).collect()
+    assert sum(len(s.symbols) // 4 for s in shards if len(s.ids) >= 32) <= 64 * 4
+    assert [token_files.document_ids(s, i).tolist() for s in shards for i in range(len(s.ids))] == [_ids("word_bpe_49k.json", passage, 2).tolist()] * 64
+
+
 def test_toxicity_is_learned_from_document_labels(spark, none):
     rng = random.Random(1)
     sentence = lambda: " ".join("w%d" % rng.randrange(50) for _ in range(8)) + "."
