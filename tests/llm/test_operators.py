@@ -13,7 +13,7 @@ import zlib
 import numpy as np
 import pytest
 
-from postlens.llm import chat, exact_dedup, mixing, packing, paragraph_dedup, repeated_spans, shingle_join, token_files, toxicity, vector_join
+from postlens.llm import chat, exact_dedup, mixing, packing, paragraph_dedup, repeated_spans, set_groups, shingle_join, token_files, toxicity, vector_join
 
 SCHEMA = "doc_id bigint, text string, source string, digest string, size int"
 
@@ -200,6 +200,19 @@ def test_shingle_join_finds_every_link(docs, none, rows, width, percent):
     assert shingle_join.near_duplicates(none).count() == 0
 
 
+def test_parity_bits_part_unlike_sets_and_no_linked_ones():
+    rng = np.random.default_rng(1)
+    draw = lambda n: rng.integers(0, 2**64, n, dtype=np.uint64)
+    common, sets = draw(60), []
+    for n in rng.integers(1, 600, 80):
+        base = draw(n)
+        sets += [np.unique(np.concatenate([base[rng.random(n) > lost], draw(n // 20 + 1), common[: n // 10]])) for lost in (0, 0.05, 0.1, 0.2)]
+    exact = set_groups.linked_roots(sets, 80)
+    found = set_groups.alike_roots(np.array([len(s) for s in sets]), [set_groups.parity_bits(s) for s in sets], 80)
+    assert (found == found[exact]).all()
+    assert len(set(found)) >= 60  # most of the 80 families, though all share a phrase
+
+
 def test_repeated_paragraphs_name_the_first(docs, none, rows):
     found = paragraph_dedup.repeated_paragraphs(docs).collect()
     shared = [i for i, t, *_ in rows if t and t.count("\n") == 2 and len(t) > 10]
