@@ -8,9 +8,11 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from postlens.llm import chat, exact_dedup, mixing, packing, paragraph_dedup, repeated_spans, set_groups, shingle_join, token_files, toxicity, vector_join
@@ -331,3 +333,16 @@ def test_pipeline_runs_end_to_end(spark, tmp_path, labelled):
     assert set(range(3, 200)) - toxic <= left
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} <= left and len(packed)
+
+
+def test_fitting_toxicity_needs_little_memory(monkeypatch):
+    texts = pa.array([" ".join(f"w{(i * 7 + k * k) % 5000}" for k in range(200)) + "." for i in range(2000)])
+    monkeypatch.setattr(toxicity, "STEPS", 1)
+    tracemalloc.start()
+    try:
+        model = toxicity.fit(texts, np.arange(len(texts)) % 2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model) == 10_001  # 5,000 words and their beginnings, and the bias
+    assert peak < 15 * texts.nbytes
